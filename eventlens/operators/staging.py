@@ -24,8 +24,8 @@ def usable(raw: DataFrame) -> Column:
     return cond
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
-    """Staging rows from raw-table rows.
+def stage_events(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Staging rows from raw-table rows, plus the raw columns named in ``extra`` at the end.
 
     When the raw table stores ``event_date`` (as the partitioned warehouse table does) it is
     reused, so a filter on ``event_date`` prunes partitions.
@@ -43,11 +43,13 @@ def stage_events(raw: DataFrame) -> DataFrame:
         event_date.alias("event_date"),
         utc_hour("created_at").alias("event_hour"),
         F.col("public"),
+        *[F.col(name) for name in extra],
     )
     return staged.select(
         *staged.columns[:10],
         day_of_week("event_date").alias("event_day_of_week"),
         "public",
+        *extra,
     )
 
 
