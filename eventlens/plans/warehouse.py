@@ -10,24 +10,35 @@ The raw table is partitioned by the batch that loaded a row first and by the row
 date second. Replacing a batch overwrites exactly ``load_date=D``, which is idempotent whatever
 event dates the batch holds (late events, null timestamps, an empty batch), while filters on
 ``event_date`` still prune folders.
+
+A warehouse can sit on top of an existing raw table kept elsewhere (``base``, raw columns plus
+``load_date``). Loading a day then writes only that day's batch: the raw table reads as the base
+without the batches loaded here, plus those batches. History is never rewritten to load a day.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.schema import RAW_TABLE
+from eventlens.functions.calendar import utc_date
+from eventlens.schema import RAW_COLUMNS, RAW_TABLE
 
 # The stored raw table: raw columns, the loading batch and the partition event date.
 STORED_RAW = T.StructType(RAW_TABLE.fields + [T.StructField("event_date", T.DateType())])
 
+_BATCH_FOLDER = re.compile(r"/load_date=(\d{4}-\d{2}-\d{2})/")
+
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     root: str
+    base: DataFrame | None = None
 
     @property
     def raw_path(self) -> str:
@@ -48,6 +59,29 @@ class Warehouse:
     def read_mart(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.mart_path(name))
 
+    def _stored_raw(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(STORED_RAW).parquet(self.raw_path)
+        except AnalysisException:
+            return None
+
+    def loaded_days(self, spark: SparkSession) -> list[str]:
+        """Load days stored in this warehouse, from the partition folders (no data is read)."""
+        stored = self._stored_raw(spark)
+        if stored is None:
+            return []
+        return sorted({m.group(1) for f in stored.inputFiles() if (m := _BATCH_FOLDER.search(f))})
+
     def read_raw(self, spark: SparkSession) -> DataFrame:
-        """The raw table with its declared schema (so an empty table still reads)."""
-        return spark.read.schema(STORED_RAW).parquet(self.raw_path)
+        """The raw table (raw columns, ``load_date``, ``event_date``)."""
+        stored = self._stored_raw(spark)
+        if self.base is None:
+            if stored is None:
+                return spark.createDataFrame([], STORED_RAW)
+            return stored
+        days = self.loaded_days(spark)
+        base = self.base.select(*RAW_COLUMNS, "load_date")
+        if days:
+            base = base.where(~F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
+        base = base.withColumn("event_date", utc_date("created_at"))
+        return base if stored is None else base.unionByName(stored)

@@ -99,3 +99,65 @@ ACCEPTED_EVENT_TYPES = [
     "GollumEvent",
     "SponsorshipEvent",
 ]
+
+
+LAKE_LINES = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+LAKE_OBJECTS = T.StructType(
+    [
+        T.StructField("object_path", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("md5_hex", T.StringType()),
+    ]
+)
+
+ARCHIVE_HOURS = T.StructType(
+    [
+        T.StructField("source_url", T.StringType()),
+        T.StructField("archive_date", T.DateType()),
+        T.StructField("archive_hour", T.LongType()),
+        T.StructField("http_status", T.LongType()),
+        T.StructField("content_length", T.LongType()),
+        T.StructField("checked_at", T.TimestampType()),
+    ]
+)
+
+TASK_RUNS = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("data_date", T.DateType()),
+        T.StructField("task", T.StringType()),
+        T.StructField("try_number", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+    ]
+)
+
+EVENT_KINDS = T.StructType(
+    [
+        T.StructField("event_type", T.StringType()),
+        T.StructField("counter_column", T.StringType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("retired_on", T.DateType()),
+    ]
+)
+
+# Tables read with a declared schema rather than one inferred from the files.
+DECLARED = {
+    "events_raw": RAW_TABLE,
+    "lake_lines": LAKE_LINES,
+    "lake_objects": LAKE_OBJECTS,
+    "archive_hours": ARCHIVE_HOURS,
+    "task_runs": TASK_RUNS,
+    "event_kinds": EVENT_KINDS,
+}

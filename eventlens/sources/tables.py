@@ -7,14 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlens.schema import DECLARED
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{root}/{name}.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(table_path(root, name))
+    """The table ``name`` stored as ``{root}/{name}.parquet`` (a file or a folder of files).
+
+    Tables with a declared schema are read with it, which also spares Spark a job to infer
+    the schema from file footers.
+    """
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(root, name))
 
 
 def stream_table(
