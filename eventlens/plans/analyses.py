@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import activity, marts, payloads
+from eventlens.operators import activity, approx, forks, marts, payloads, trends
 from eventlens.operators.staging import stage_events
-from eventlens.session import configure
+from eventlens.session import configure, new_work_dir
 from eventlens.sources.tables import read_table
 
 DEFAULT_RANGE = ("2026-10-01", "2026-10-30")
@@ -99,3 +99,38 @@ def payload_fields_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.payload_validity(_staged(spark, tables_dir, ("payload",)))
+
+
+def approx_daily_unique_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_actors(_staged(spark, tables_dir))
+
+
+def approx_type_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_type_reach(_staged(spark, tables_dir))
+
+
+def approx_heavy_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_repos(_staged(spark, tables_dir))
+
+
+def actor_events_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.actor_events_quantiles_daily(_staged(spark, tables_dir))
+
+
+def sampled_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_type_shares(_staged(spark, tables_dir))
+
+
+def fork_network_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    new_work_dir(spark, "forks")  # makes sure a checkpoint folder is set
+    return forks.fork_roots(forks.fork_edges(_staged(spark, tables_dir, ("payload",))))
+
+
+def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen-day forecast of daily staged events, with 95% intervals."""
+    return trends.volume_forecast(trends.daily_totals(_staged(spark, tables_dir)), horizon=14)
+
+
+def activity_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose volume or type mix departs from the days before them."""
+    return trends.anomaly_days(_staged(spark, tables_dir))
