@@ -9,7 +9,7 @@ needs ``spark.sql.variant.allowDuplicateKeys`` (set by ``eventlens.session.confi
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON type names as reported by schema_of_variant for a scalar.
@@ -47,6 +47,22 @@ def boolean_field(variant: Column, path: str) -> Column:
     return _typed(variant, path, _BOOLEAN, "boolean")
 
 
+PARSED = "_payload"
+
+
+def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the parsed payload as a column, so every field read below uses one parse per row.
+
+    Reading fields straight from ``parse_payload(...)`` would repeat the parse for every field;
+    as a column of its own projection, Spark keeps it computed once.
+    """
+    return df.withColumn(PARSED, parse_payload(payload))
+
+
+def parsed() -> Column:
+    return F.col(PARSED)
+
+
 def is_valid_json(payload: Column | str) -> Column:
     """True when non-null text is one complete, valid JSON value."""
     return parse_payload(payload).isNotNull()

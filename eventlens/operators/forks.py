@@ -21,13 +21,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.payload import integer_field, parse_payload
+from eventlens.functions.payload import integer_field, parsed, with_parsed_payload
 
 
 def fork_edges(staged: DataFrame) -> DataFrame:
     """Distinct (parent, child) pairs of staged fork events with a readable integer child."""
-    forks = staged.where((F.col("event_type") == "ForkEvent") & F.col("repo_id").isNotNull())
-    child = integer_field(parse_payload("payload"), "$.forkee.id")
+    forks = with_parsed_payload(
+        staged.where((F.col("event_type") == "ForkEvent") & F.col("repo_id").isNotNull())
+    )
+    child = integer_field(parsed(), "$.forkee.id")
     return (
         forks.select(F.col("repo_id").alias("parent"), child.alias("child"))
         .where(F.col("child").isNotNull())
@@ -44,36 +46,45 @@ def fork_roots(edges: DataFrame) -> DataFrame:
         .union(edges.select(F.col("child").alias("node")))
         .distinct()
     )
-    state = (
-        nodes.join(parents, nodes.node == parents.child, "left")
+    with_parent = nodes.join(parents, nodes.node == parents.child, "left").select(
+        "node", "parent"
+    )
+    # A node is resolved when its pointer is a root; a pointer is a root when it has no parent.
+    grand = parents.select(F.col("child").alias("parent"), F.lit(False).alias("parent_is_root"))
+    resolved = (
+        with_parent.join(grand, "parent", "left")
         .select(
             "node",
             F.coalesce("parent", "node").alias("ptr"),
             F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-            F.col("parent").isNull().alias("is_root"),
+            (F.col("parent").isNull() | F.coalesce("parent_is_root", F.lit(True))).alias("resolved"),
         )
         .checkpoint()
     )
-    roots = state.where("is_root").select(F.col("node").alias("root"))
-    resolved = _mark_resolved(state, roots).checkpoint()
     total = resolved.count()
+    pending_count = resolved.where(~F.col("resolved")).count()
     for _ in range(max(1, math.ceil(math.log2(max(total, 2)))) + 2):
-        pending = resolved.where(~F.col("resolved"))
-        before = pending.count()
-        if before == 0:
+        if pending_count == 0:
             break
         lookup = resolved.select(
-            F.col("node").alias("via"), F.col("ptr").alias("via_ptr"), F.col("dist").alias("via_dist")
+            F.col("node").alias("via"),
+            F.col("ptr").alias("via_ptr"),
+            F.col("dist").alias("via_dist"),
+            F.col("resolved").alias("via_resolved"),
         )
-        jumped = pending.join(lookup, pending.ptr == lookup.via, "left").select(
+        pending = resolved.where(~F.col("resolved"))
+        # Every pending pointer has a parent, so it is a node of ``lookup``.
+        jumped = pending.join(lookup, pending.ptr == lookup.via).select(
             "node",
-            F.coalesce("via_ptr", "ptr").alias("ptr"),
-            (F.col("dist") + F.coalesce("via_dist", F.lit(0))).alias("dist"),
+            F.col("via_ptr").alias("ptr"),
+            (F.col("dist") + F.col("via_dist")).alias("dist"),
+            F.col("via_resolved").alias("resolved"),
         )
-        done = resolved.where("resolved").select("node", "ptr", "dist")
-        resolved = _mark_resolved(done.unionByName(jumped), roots).checkpoint()
-        if resolved.where(~F.col("resolved")).count() == before:
+        resolved = resolved.where("resolved").unionByName(jumped).checkpoint()
+        still = resolved.where(~F.col("resolved")).count()
+        if still == pending_count:
             break
+        pending_count = still
     finished = resolved.where("resolved").select(
         F.col("node").alias("repo_id"), F.col("ptr").alias("root_id"), F.col("dist").alias("depth")
     )
@@ -81,13 +92,6 @@ def fork_roots(edges: DataFrame) -> DataFrame:
     return finished.unionByName(_cycle_roots(cyclic, parents))
 
 
-def _mark_resolved(state: DataFrame, roots: DataFrame) -> DataFrame:
-    flagged = roots.select(F.col("root").alias("ptr"), F.lit(True).alias("resolved"))
-    return state.select("node", "ptr", "dist").join(flagged, "ptr", "left").select(
-        "node", "ptr", "dist", F.coalesce("resolved", F.lit(False)).alias("resolved")
-    )
-
-
 def _cycle_roots(cyclic: DataFrame, parents: DataFrame) -> DataFrame:
     """Smallest id on the cycle each node leads into; depth null."""
     size = cyclic.count()

@@ -15,7 +15,9 @@ from eventlens.functions.payload import (
     boolean_field,
     integer_field,
     parse_payload,
+    parsed,
     string_field,
+    with_parsed_payload,
 )
 
 
@@ -26,12 +28,13 @@ def _rows():
 
 
 def _of_type(staged: DataFrame, *kinds: str) -> DataFrame:
-    return staged.where(F.col("event_type").isin(list(kinds)))
+    """Rows of the given types, with their payload parsed once into a variant column."""
+    return with_parsed_payload(staged.where(F.col("event_type").isin(list(kinds))))
 
 
 def push_commits_daily(staged: DataFrame) -> DataFrame:
     """Per event date: pushes, commits and distinct commits pushed, and pushing actors."""
-    v = parse_payload("payload")
+    v = parsed()
     pushes = _of_type(staged, "PushEvent").select(
         "event_date",
         "actor_login",
@@ -52,7 +55,7 @@ def push_commits_daily(staged: DataFrame) -> DataFrame:
 
 def pull_request_outcomes_daily(staged: DataFrame) -> DataFrame:
     """Per event date: pull requests opened, reopened, closed, closed as merged, and others."""
-    v = parse_payload("payload")
+    v = parsed()
     prs = _of_type(staged, "PullRequestEvent").select(
         "event_date",
         string_field(v, "$.action").alias("action"),
@@ -78,7 +81,7 @@ def pull_request_outcomes_daily(staged: DataFrame) -> DataFrame:
 
 def review_states_daily(staged: DataFrame) -> DataFrame:
     """Pull request reviews per (event date, review state); an unknown state is its own group."""
-    v = parse_payload("payload")
+    v = parsed()
     reviews = _of_type(staged, "PullRequestReviewEvent").select(
         "event_date", "actor_login", string_field(v, "$.review.state").alias("review_state")
     )
@@ -89,7 +92,7 @@ def review_states_daily(staged: DataFrame) -> DataFrame:
 
 def ref_changes_daily(staged: DataFrame) -> DataFrame:
     """Branches, tags and repositories created and deleted per (date, type, ref type)."""
-    v = parse_payload("payload")
+    v = parsed()
     changes = _of_type(staged, "CreateEvent", "DeleteEvent").select(
         "event_date", "event_type", "repo_name", string_field(v, "$.ref_type").alias("ref_type")
     )
@@ -100,7 +103,7 @@ def ref_changes_daily(staged: DataFrame) -> DataFrame:
 
 def repo_fork_counts(staged: DataFrame) -> DataFrame:
     """Per forked repository id: forks, distinct forks, distinct forkers, first and last fork."""
-    v = parse_payload("payload")
+    v = parsed()
     forks = _of_type(staged, "ForkEvent").where(F.col("repo_id").isNotNull())
     forks = forks.select(
         "repo_id", "actor_login", "created_at", integer_field(v, "$.forkee.id").alias("forkee_id")
@@ -116,7 +119,7 @@ def repo_fork_counts(staged: DataFrame) -> DataFrame:
 
 def releases_per_repo(staged: DataFrame) -> DataFrame:
     """Per repository: releases, distinct tags, and the tag of the latest release."""
-    v = parse_payload("payload")
+    v = parsed()
     releases = _of_type(staged, "ReleaseEvent").where(F.col("repo_name").isNotNull())
     releases = releases.select(
         "repo_name", "created_at", string_field(v, "$.release.tag_name").alias("tag")
@@ -142,10 +145,8 @@ def releases_per_repo(staged: DataFrame) -> DataFrame:
 
 def payload_fields_extract(staged: DataFrame) -> DataFrame:
     """Commonly used payload fields of every staged event as typed columns."""
-    v = parse_payload("payload")
-    parsed = staged.select("event_id", "event_type", v.alias("v"))
-    v = F.col("v")
-    return parsed.select(
+    v = parsed()
+    return with_parsed_payload(staged).select(
         "event_id",
         "event_type",
         string_field(v, "$.action").alias("action"),
