@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import activity, approx, forks, marts, payloads, trends
+from eventlens.operators import activity, approx, forks, marts, payloads, sessions, trends
 from eventlens.operators.staging import stage_events
 from eventlens.session import configure, new_work_dir
 from eventlens.sources.tables import read_table
@@ -134,3 +134,13 @@ def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose volume or type mix departs from the days before them."""
     return trends.anomaly_days(_staged(spark, tables_dir))
+
+
+def repo_star_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New stars per repository and day, with the trailing seven-day sum."""
+    return sessions.repo_star_growth(_staged(spark, tables_dir))
+
+
+def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each actor, split at 30 minutes without events."""
+    return sessions.actor_sessions(_staged(spark, tables_dir))
