@@ -93,7 +93,14 @@ def duck_rows(con, sql):
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    def one(x):
+        if x is None:
+            return (0, "", 0)
+        if isinstance(x, tuple):
+            return (1, "tuple", tuple(one(y) for y in x))
+        return (1, type(x).__name__, x)
+
+    return tuple(one(x) for x in r)
 
 
 def assert_same_rows(actual, expected, ordered=False):
