@@ -14,7 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.schema import ACCEPTED_EVENT_TYPES
+
 Z_95 = 1.959963984540054
+OTHER_TYPES = "other"
 
 
 def daily_totals(staged: DataFrame) -> DataFrame:
@@ -85,10 +88,16 @@ def anomaly_days(
     of the previous ``history_rows`` days. Days with fewer than ``min_history`` earlier days
     are not judged.
     """
-    types = [r[0] for r in staged.select("event_type").distinct().orderBy("event_type").collect()]
+    # Shares over the accepted vocabulary plus one bucket for any other type, so the number of
+    # mix columns stays fixed however dirty the type column is.
+    types = [*ACCEPTED_EVENT_TYPES, OTHER_TYPES]
+    kind = F.when(F.col("event_type").isin(ACCEPTED_EVENT_TYPES), F.col("event_type")).otherwise(
+        F.lit(OTHER_TYPES)
+    )
     per_day = (
-        staged.groupBy("event_date")
-        .pivot("event_type", types)
+        staged.withColumn("kind", kind)
+        .groupBy("event_date")
+        .pivot("kind", types)
         .agg(F.count(F.lit(1)))
         .fillna(0, subset=types)
     )

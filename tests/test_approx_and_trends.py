@@ -7,7 +7,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.operators import approx, forks, marts, trends
 from eventlens.operators.staging import stage_events
