@@ -39,8 +39,11 @@ def duplicate_event_ids(staged_raw: DataFrame) -> DataFrame:
     few numbers per id rather than the rows themselves.
     """
     columns = [*RAW_COLUMNS, "load_date"]
-    h1 = F.xxhash64(*columns)
-    h2 = F.xxhash64(F.lit("second"), *columns)
+    # Spark's hashes skip null values; hashing each column's null flag as well keeps a value
+    # moved next to a null from hashing like the original row.
+    fields = [*columns, *[F.isnull(c) for c in columns]]
+    h1 = F.xxhash64(*fields)
+    h2 = F.xxhash64(F.lit("second"), *fields)
     return (
         staged_raw.groupBy(F.col("id").alias("event_id"))
         .agg(
