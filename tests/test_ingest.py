@@ -255,3 +255,29 @@ def test_write_raw_partitioned_prunes(spark):
     shape = ingest.write_raw_partitioned(spark, tables)
     total = shape.agg(F.sum("rows")).first()[0]
     assert total == read_table(spark, tables, "events_raw").count()
+
+
+def test_reload_replaces_the_whole_day_under_dynamic_overwrite(spark):
+    configure(spark)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        warehouse = Warehouse(new_work_dir(spark, "test-warehouse"))
+        # Made-up lines: the first version of the day has an event dated the day before.
+        first = [
+            '{"id":"a","type":"PushEvent","created_at":"2026-03-06T10:00:00Z"}',
+            '{"id":"b","type":"PushEvent","created_at":"2026-03-07T10:00:00Z"}',
+        ]
+        second = first[1:]
+
+        def frame(lines):
+            rows = [("raw/2026/03/07/00.json.gz", i, line) for i, line in enumerate(lines)]
+            return spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+
+        load.load_day(spark, frame(first), warehouse, "2026-03-07")
+        assert warehouse.read_raw(spark).count() == 2
+        load.load_day(spark, frame(second), warehouse, "2026-03-07")
+        assert [r["id"] for r in warehouse.read_raw(spark).collect()] == ["b"]
+    finally:
+        spark.conf.set(key, before)
