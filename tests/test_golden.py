@@ -115,3 +115,26 @@ def test_mart_invariants(spark):
     assert marts.hourly_activity(staged).agg(F.sum("total_events")).first()[0] == n
     counters = sum(F.col(c) for c in daily.columns[4:12])
     assert daily.where(counters > F.col("total_events")).count() == 0
+
+
+def test_checks_count_nulls_and_outside_values(spark):
+    # Made-up staging rows with nulls in the checked columns and two types outside the list.
+    rows = [
+        ("a", "PushEvent", None),
+        ("a", None, date(2026, 3, 7)),
+        (None, None, date(2026, 3, 7)),
+        ("b", "Odd", date(2026, 3, 7)),
+        ("c", "Odd", None),
+        ("d", "Other", date(2026, 3, 8)),
+    ]
+    staged = spark.createDataFrame(rows, "event_id string, event_type string, event_date date")
+    checks = (
+        quality.Check("staging", "event_id", "not_null"),
+        quality.Check("staging", "event_id", "unique", quality.WARN),
+        quality.Check("staging", "event_type", "not_null"),
+        quality.Check("staging", "event_type", "accepted_values", quality.WARN, ("PushEvent",)),
+        quality.Check("staging", "event_date", "not_null"),
+    )
+    rows = quality.run_checks(spark, {"staging": staged}, checks)
+    assert [r[4] for r in rows] == [1, 1, 2, 2, 2]
+    assert [r[5] for r in rows] == ["fail", "warn", "fail", "warn", "fail"]
