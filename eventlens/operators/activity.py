@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import week_start
@@ -190,6 +190,19 @@ def weekly_activity(staged: DataFrame) -> DataFrame:
     )
 
 
+def type_share_weekly(staged: DataFrame) -> DataFrame:
+    """Per week starting on Monday and event type: events and the type's share of the week's
+    events, to see how the type mix moves over time."""
+    per_type = staged.groupBy(week_start("event_date").alias("week_start"), "event_type").agg(
+        _rows().alias("events")
+    )
+    # A week holds one row per type, so this window is small.
+    week_total = F.sum("events").over(Window.partitionBy("week_start"))
+    return per_type.withColumn("share", F.col("events") / week_total).orderBy(
+        "week_start", F.desc("events"), "event_type"
+    )
+
+
 def actor_breadth_top(staged: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` logins that touched the most distinct repositories (ties: more events, then
     login)."""
@@ -300,6 +313,17 @@ FROM staged WHERE actor_login IS NOT NULL AND repo_name IS NOT NULL GROUP BY act
 ORDER BY rank LIMIT 20
 """
 
+TYPE_SHARE_WEEKLY_SQL = STAGED_CTE + """
+, weekly AS (
+  SELECT CAST(event_date - CAST((dayofweek(event_date) + 6) % 7 AS INTEGER) AS DATE)
+           AS week_start, event_type, count(*) AS events
+  FROM staged GROUP BY 1, 2
+)
+SELECT week_start, event_type, events,
+       CAST(events AS DOUBLE) / sum(events) OVER (PARTITION BY week_start) AS share
+FROM weekly ORDER BY week_start, events DESC, event_type
+"""
+
 DAILY_ACTIVITY_RANGE_SQL = STAGED_CTE + """
 , daily AS (
   SELECT event_date, count(*) AS total_events,

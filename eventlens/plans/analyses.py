@@ -65,6 +65,10 @@ def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.weekly_activity(_staged(spark, tables_dir))
 
 
+def type_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.type_share_weekly(_staged(spark, tables_dir))
+
+
 def actor_breadth_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.actor_breadth_top(_staged(spark, tables_dir), k=20)
 
