@@ -35,6 +35,10 @@ STORED_RAW = T.StructType(RAW_TABLE.fields + [T.StructField("event_date", T.Date
 _BATCH_FOLDER = re.compile(r"/load_date=(\d{4}-\d{2}-\d{2})/")
 
 
+def _days_of(files: list[str]) -> list[str]:
+    return sorted({m.group(1) for f in files if (m := _BATCH_FOLDER.search(f))})
+
+
 @dataclass
 class Warehouse:
     root: str
@@ -70,7 +74,15 @@ class Warehouse:
         stored = self._stored_raw(spark)
         if stored is None:
             return []
-        return sorted({m.group(1) for f in stored.inputFiles() if (m := _BATCH_FOLDER.search(f))})
+        return _days_of(stored.inputFiles())
+
+    def quarantined_days(self, spark: SparkSession) -> list[str]:
+        """Load days with quarantined lines, from the quarantine's folders."""
+        try:
+            files = spark.read.parquet(self.quarantine_path).inputFiles()
+        except AnalysisException:
+            return []
+        return _days_of(files)
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
         """The raw table (raw columns, ``load_date``, ``event_date``)."""

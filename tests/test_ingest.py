@@ -281,3 +281,13 @@ def test_reload_replaces_the_whole_day_under_dynamic_overwrite(spark):
         assert [r["id"] for r in warehouse.read_raw(spark).collect()] == ["b"]
     finally:
         spark.conf.set(key, before)
+
+
+def test_reload_without_bad_lines_clears_the_quarantine(spark):
+    configure(spark)
+    warehouse = Warehouse(new_work_dir(spark, "test-warehouse"))
+    load.load_day(spark, _odd_frame(spark), warehouse, "2026-03-07")
+    assert spark.read.parquet(warehouse.quarantine_path).count() == 5
+    clean = _odd_frame(spark).where(F.col("line_no") <= 5)
+    load.load_day(spark, clean, warehouse, "2026-03-07")
+    assert spark.read.parquet(warehouse.quarantine_path).count() == 0
