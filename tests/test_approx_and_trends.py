@@ -158,3 +158,11 @@ def test_anomaly_flags_a_planted_spike(spark):
     spike = flags[start + timedelta(days=30)]
     assert spike["is_anomaly"] and "volume_high" in spike["reasons"]
     assert sum(r["is_anomaly"] for r in flags.values()) == 1
+
+
+def test_sampled_shares_near_true_shares(spark, tables, staged_rows):
+    got = {r["event_type"]: r["est_share"] for r in analyses.sampled_type_shares(spark, tables).collect()}
+    true = staged_rows["event_type"].value_counts(normalize=True)
+    for kind, share in true.items():
+        if share >= 0.05:
+            assert abs(got.get(kind, 0.0) - share) <= 0.2 * share, kind
