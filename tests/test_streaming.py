@@ -1,4 +1,5 @@
-"""Streaming jobs equal their batch counterparts, and a stopped ingest resumes exactly once."""
+"""Streaming jobs equal their batch counterparts, a stopped ingest resumes exactly once, and
+counts resumed from a checkpoint take in files that arrive later."""
 
 from __future__ import annotations
 
@@ -13,7 +14,7 @@ from eventlens.functions.calendar import utc_hour_start
 from eventlens.operators import lake, marts
 from eventlens.operators.staging import stage_events
 from eventlens.plans import streams
-from eventlens.schema import LAKE_LINES
+from eventlens.schema import LAKE_LINES, RAW_TABLE
 from eventlens.session import configure
 from eventlens.sources.tables import read_table
 from eventlens.streaming import jobs
@@ -101,3 +102,29 @@ def test_ingest_stream_equals_batch_parse(spark, tables):
         .select("file_path", "line_no", "id", "type", "created_at", "load_date")
     )
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
+
+
+def test_hourly_counts_resume_when_new_files_arrive(spark, tables):
+    configure(spark)
+    jobs.use_rocksdb_state(spark)
+    raw = read_table(spark, tables, "events_raw")
+    source = tempfile.mkdtemp(prefix="raw-")
+    work = tempfile.mkdtemp(prefix="hourly-")
+    early = raw.where(F.col("load_date") < F.lit("2026-10-01").cast("date"))
+    late = raw.where(F.col("load_date") >= F.lit("2026-10-01").cast("date"))
+
+    def run():
+        stream = spark.readStream.schema(RAW_TABLE).parquet(f"{source}/events_raw.parquet")
+        jobs.hourly_type_partials(stream, f"{work}/partials", f"{work}/checkpoint")
+        partials = spark.read.parquet(f"{work}/partials").drop("batch_id")
+        return jobs.sum_partials(partials, ["window_start", "event_type"], "events")
+
+    early.write.parquet(f"{source}/events_raw.parquet/part=1")
+    run()
+    late.write.parquet(f"{source}/events_raw.parquet/part=2")
+    resumed = run()
+    staged = stage_events(raw)
+    batch = staged.groupBy(utc_hour_start("created_at").alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    assert_same_rows(spark_rows(resumed), spark_rows(batch))
