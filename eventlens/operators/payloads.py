@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventlens.functions.payload import (
     boolean_field,
     integer_field,
-    parse_payload,
     parsed,
     string_field,
     with_parsed_payload,
@@ -166,8 +165,8 @@ def payload_fields_extract(staged: DataFrame) -> DataFrame:
 def payload_validity(staged: DataFrame) -> DataFrame:
     """Per event type: rows, and how many payloads are null, invalid JSON or valid."""
     payload = F.col("payload")
-    valid = parse_payload(payload).isNotNull()
-    return staged.groupBy("event_type").agg(
+    valid = parsed().isNotNull()
+    return with_parsed_payload(staged).groupBy("event_type").agg(
         _rows().alias("rows"),
         F.count_if(payload.isNull()).alias("null_payload"),
         F.count_if(payload.isNotNull() & ~valid).alias("invalid_payload"),
