@@ -61,8 +61,3 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 def parsed() -> Column:
     return F.col(PARSED)
-
-
-def is_valid_json(payload: Column | str) -> Column:
-    """True when non-null text is one complete, valid JSON value."""
-    return parse_payload(payload).isNotNull()
