@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import ascii_lower, settled, text_of
+from eventlens.llm.common import ascii_lower, settled, stored, text_of
 
 # The ASCII white space that a line's key loses at both ends.
 BLANKS = " \t\n\v\f\r"
@@ -29,7 +29,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -
     in both are one document), n_dropped and keep: an array of (word, bits), where bit i of word
     w is set if line 64 * w + i stays. Words all of whose lines stay are left out.
     """
-    keys = (
+    keys = stored(
         docs.select(
             "doc_id",
             F.xxhash64(text_of()).alias("text_hash"),
@@ -37,12 +37,13 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -
         )
         .select("doc_id", "text_hash", "position", F.btrim("line", F.lit(BLANKS)).alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select(F.xxhash64("key").alias("line_hash"), "doc_id", "text_hash", "position")
-        .repartitionByRange("line_hash", "doc_id", "text_hash")
+        .select(F.xxhash64("key").alias("line_hash"), "doc_id", "text_hash", "position"),
+        "line-keys",
     )
     in_document = Window.partitionBy("line_hash", "doc_id", "text_hash").orderBy("position")
     shared = settled(
-        keys.withColumn("nth", F.row_number().over(in_document))
+        keys.repartitionByRange("line_hash", "doc_id", "text_hash")
+        .withColumn("nth", F.row_number().over(in_document))
         .where("nth = 1")
         .groupBy("line_hash")
         .count()
