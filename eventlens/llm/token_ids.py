@@ -2,19 +2,22 @@
 
 Vocabularies whose split pattern never joins a character to white space that follows it can
 encode the two sides of such a place apart. Texts are cut there into words with their leading
-white space; each new word goes through the tokenizer once and its ids are kept, so most of a
+white space; each new word goes through the tokenizer's steps once and its ids are kept, so most of a
 text is looked up instead of encoded. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from string import ascii_letters
+from struct import pack
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+MARKS = ".,;:!?"
 
 # Unicode white space; Python's \s also has the separators \x1c-\x1f, which the patterns lack.
 _SPACE = r"[^\S\x1c-\x1f]"
@@ -22,27 +25,80 @@ _PIECES = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
 _SPACE_RUN = re.compile(r"\s ")
 
 
-class _Remembered(dict):
-    """Ids of pieces as little-endian unsigned 32-bit integers; starts anew when full."""
-
-    def __init__(self, tokenizer: Tokenizer, prefix: str) -> None:
-        self.tokenizer, self.prefix = tokenizer, prefix
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, "<u4").tobytes()
-        return found
+def _byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable bytes stand
+    for themselves, the others for characters from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+class _Remembered:
+    """Ids of pieces that follow ``prefix``, as little-endian unsigned 32-bit integers.
+
+    Most new pieces are a word of letters, perhaps with marks after it, which every split pattern
+    cuts off. Such a word goes straight to the vocabulary's merges; other pieces take the
+    tokenizer's own split first. Once full, the pieces met first stay, frequent ones among them,
+    until as many others have been met.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, prefix: str = "") -> None:
+        self.prefix = prefix
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = tokenizer.model.tokenize
+        self.characters = _byte_characters()
+        # What normalising does to ASCII letters, where it is as simple as that.
+        folds = {ascii_letters: str, ascii_letters.lower(): str.lower}
+        self.fold = folds.get(self.normalize(ascii_letters), self.normalize)
+        # How a word after the prefix starts: some vocabularies keep the space, some drop it.
+        self.lead = self.split(self.normalize(prefix + "a"))[0][0][:-1]
+        self.after_word = _Remembered(tokenizer) if prefix else self
+        self.known: dict[str, bytes] = {}
+        self.met = 0
+
+    def join(self, pieces: list[str]) -> bytes:
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            found = [self.find(p) if ids is None else ids for p, ids in zip(pieces, found)]
+        return b"".join(found)
+
+    def find(self, piece: str) -> bytes:
+        if (ids := self.known.get(piece)) is not None:
+            return ids
+        word = piece.rstrip(MARKS)
+        plain = self.fold(word) if word.isascii() else self.normalize(word)
+        if not plain.isalpha():
+            words = self.split(self.normalize(self.prefix + piece))
+            ids = self.pack(token for w, _ in words for token in self.merge(w))
+        elif word != piece:
+            ids = self.find(word) + self.after_word.find(piece[len(word) :])
+        else:
+            if not plain.isascii():
+                plain = "".join([self.characters[b] for b in plain.encode()])
+            ids = self.pack(self.merge(self.lead + plain))
+        self.met += 1
+        if self.met > 2 * REMEMBERED:
+            self.known, self.met = {}, 0
+        if self.met <= REMEMBERED:
+            self.known[piece] = ids
+        return ids
+
+    @staticmethod
+    def pack(tokens: Iterable[Token]) -> bytes:
+        ids = [token.id for token in tokens]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class TokenIds:
-    """Encodes texts to token ids; special tokens written in a text are ordinary text."""
+    """Encodes texts to the ids of a byte-level vocabulary of the tokenizers library.
+
+    Special tokens written in a text are ordinary text.
+    """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self._pieces = _Remembered(tokenizer, "")
+        self._pieces = _Remembered(tokenizer)
         self._after_space = _Remembered(tokenizer, " ")
 
     def encode(self, text: str | None) -> bytes:
@@ -50,10 +106,10 @@ class TokenIds:
         if not text:
             return b""
         if _SPACE_RUN.search(text):
-            return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+            return self._pieces.join(_PIECES.findall(text))
         first, *rest = text.split(" ")
-        head = self._pieces[first] if first else b""
-        return head + b"".join(map(self._after_space.__getitem__, rest))
+        head = self._pieces.find(first) if first else b""
+        return head + self._after_space.join(rest)
 
 
 @lru_cache(maxsize=2)
