@@ -150,4 +150,5 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    # A number of its own for each file, or adaptive execution would give them all to a few tasks.
+    return placed.repartition(max(1, files.count()), "file").mapInArrow(read, "doc_id long, start long, ids binary")
