@@ -52,7 +52,7 @@ def week_start(date: Column | str) -> Column:
 def date_in_path(path: Column | str) -> Column:
     """The date encoded as ``/YYYY/MM/DD/`` in a lake path, or null."""
     parts = F.regexp_extract(_col(path), r"(\d{4})/(\d{2})/(\d{2})/[^/]*$", 0)
-    return F.when(parts != "", F.to_date(F.substring(parts, 1, 10), "yyyy/MM/dd"))
+    return F.when(parts != "", F.try_to_date(F.substring(parts, 1, 10), "yyyy/MM/dd"))
 
 
 def data_date_of_run(run_date: Column | str) -> Column:

@@ -18,10 +18,23 @@ _STRING = "STRING"
 _BOOLEAN = "BOOLEAN"
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """VARIANT of the payload text; SQL null when the text is null or not valid JSON."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(c)
+# Spark's JSON readers stop after the first value of a text. Put in an array before this mark, a
+# text is one complete value exactly when the mark comes second and last.
+_END = "~end~"
+
+
+def before_end_mark(text: Column) -> Column:
+    """VARIANT of an array of the JSON ``text`` and the end mark; null if that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def complete_value(marked: Column) -> Column:
+    """The one JSON value that was put before the end mark; null if there was more or less."""
+    second = F.try_variant_get(marked, "$[1]", "string")
+    return F.when(
+        (second == _END) & F.try_variant_get(marked, "$[2]", "variant").isNull(),
+        F.try_variant_get(marked, "$[0]", "variant"),
+    )
 
 
 def _typed(variant: Column, path: str, json_type: str, spark_type: str) -> Column:
@@ -48,15 +61,17 @@ def boolean_field(variant: Column, path: str) -> Column:
 
 
 PARSED = "_payload"
+_MARKED = "_marked_payload"
 
 
 def with_parsed_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed payload as a column, so every field read below uses one parse per row.
 
-    Reading fields straight from ``parse_payload(...)`` would repeat the parse for every field;
-    as a column of its own projection, Spark keeps it computed once.
+    The parse is a column of its own projection, which Spark computes once however often it is
+    read.
     """
-    return df.withColumn(PARSED, parse_payload(payload))
+    marked = df.withColumn(_MARKED, before_end_mark(F.col(payload)))
+    return marked.withColumn(PARSED, complete_value(F.col(_MARKED))).drop(_MARKED)
 
 
 def parsed() -> Column:

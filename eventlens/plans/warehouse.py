@@ -32,11 +32,23 @@ from eventlens.schema import RAW_COLUMNS, RAW_TABLE
 # The stored raw table: raw columns, the loading batch and the partition event date.
 STORED_RAW = T.StructType(RAW_TABLE.fields + [T.StructField("event_date", T.DateType())])
 
-_BATCH_FOLDER = re.compile(r"/load_date=(\d{4}-\d{2}-\d{2})/")
+_BATCH_FOLDER = re.compile(r"load_date=(\d{4}-\d{2}-\d{2})")
 
 
-def _days_of(files: list[str]) -> list[str]:
-    return sorted({m.group(1) for f in files if (m := _BATCH_FOLDER.search(f))})
+def _written_days(spark: SparkSession, path: str) -> list[str]:
+    """Load days with a finished batch folder under ``path``, whether or not it holds rows."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(
+        match.group(1)
+        for name in names
+        if (match := _BATCH_FOLDER.fullmatch(name))
+        and files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS"))
+    )
 
 
 @dataclass
@@ -66,23 +78,18 @@ class Warehouse:
     def _stored_raw(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(STORED_RAW).parquet(self.raw_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def loaded_days(self, spark: SparkSession) -> list[str]:
         """Load days stored in this warehouse, from the partition folders (no data is read)."""
-        stored = self._stored_raw(spark)
-        if stored is None:
-            return []
-        return _days_of(stored.inputFiles())
+        return _written_days(spark, self.raw_path)
 
     def quarantined_days(self, spark: SparkSession) -> list[str]:
         """Load days with quarantined lines, from the quarantine's folders."""
-        try:
-            files = spark.read.parquet(self.quarantine_path).inputFiles()
-        except AnalysisException:
-            return []
-        return _days_of(files)
+        return _written_days(spark, self.quarantine_path)
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
         """The raw table (raw columns, ``load_date``, ``event_date``)."""
