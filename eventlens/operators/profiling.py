@@ -5,13 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.functions.calendar import utc_date
 from eventlens.operators.staging import usable
-from eventlens.schema import RAW_COLUMNS, STAGING_COLUMNS
-
-# A vocabulary table larger than this is joined with a shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+from eventlens.schema import RAW_EVENT, STAGING_COLUMNS
 
 
 def _rows():
@@ -19,11 +17,6 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast only after checking it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def staging_null_profile(staged: DataFrame) -> DataFrame:
     """Null rows per staging column, in one pass."""
     counts = staged.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in STAGING_COLUMNS])
@@ -38,10 +31,15 @@ def duplicate_event_ids(staged_raw: DataFrame) -> DataFrame:
     compared through two independent 64-bit hashes of the whole row, so the shuffle carries a
     few numbers per id rather than the rows themselves.
     """
-    columns = [*RAW_COLUMNS, "load_date"]
-    # Spark's hashes skip null values; hashing each column's null flag as well keeps a value
+    leaves = [F.col("load_date")]
+    for field in RAW_EVENT.fields:
+        if isinstance(field.dataType, StructType):
+            leaves += [F.col(field.name), *(F.col(field.name)[x] for x in field.dataType.names)]
+        else:
+            leaves.append(F.col(field.name))
+    # Spark's hashes skip null values; hashing the null flag of every leaf as well keeps a value
     # moved next to a null from hashing like the original row.
-    fields = [*columns, *[F.isnull(c) for c in columns]]
+    fields = [*leaves, *[F.isnull(c) for c in leaves]]
     h1 = F.xxhash64(*fields)
     h2 = F.xxhash64(F.lit("second"), *fields)
     return (
@@ -64,7 +62,7 @@ def unaccepted_event_types(staged: DataFrame, kinds: DataFrame) -> DataFrame:
         F.max("event_date").alias("last_seen"),
     )
     accepted = kinds.where(F.col("accepted")).select("event_type").distinct()
-    return per_type.join(broadcast_if_small(accepted), "event_type", "left_anti")
+    return per_type.join(accepted, "event_type", "left_anti")
 
 
 def dropped_raw_rows(raw: DataFrame) -> DataFrame:

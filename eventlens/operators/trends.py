@@ -86,7 +86,8 @@ def anomaly_days(
     deviation of the previous ``history_rows`` days of the same weekday group (weekday vs.
     weekend). Mix: total variation distance between the day's type shares and the mean shares
     of the previous ``history_rows`` days. Days with fewer than ``min_history`` earlier days
-    are not judged.
+    are not judged. A day without events between the first and the last one counts as zero
+    events, so an outage stands out; it has no type mix.
     """
     # Shares over the accepted vocabulary plus one bucket for any other type, so the number of
     # mix columns stays fixed however dirty the type column is.
@@ -101,10 +102,13 @@ def anomaly_days(
         .agg(F.count(F.lit(1)))
         .fillna(0, subset=types)
     )
+    span = per_day.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("event_date"))
+    every_day = calendar.join(per_day, "event_date", "left").fillna(0, subset=types)
     total = sum((F.col(f"`{t}`") for t in types), F.lit(0))
-    daily = per_day.withColumn("total_events", total.cast("long"))
+    daily = every_day.withColumn("total_events", total.cast("long"))
     for i, t in enumerate(types):
-        daily = daily.withColumn(f"s{i}", F.col(f"`{t}`") / F.col("total_events"))
+        daily = daily.withColumn(f"s{i}", F.try_divide(F.col(f"`{t}`"), F.col("total_events")))
     previous = Window.orderBy("event_date").rowsBetween(-history_rows, -1)
     weekend = F.dayofweek("event_date").isin(1, 7)
     same_kind = Window.partitionBy(weekend).orderBy("event_date").rowsBetween(-history_rows, -1)
@@ -121,7 +125,7 @@ def anomaly_days(
     mix = F.lit(0.0)
     for i in range(len(types)):
         mix = mix + F.abs(F.col(f"s{i}") - F.avg(f"s{i}").over(previous))
-    daily = daily.withColumn("mix_distance", mix / 2)
+    daily = daily.withColumn("mix_distance", F.coalesce(mix / 2, F.lit(0.0)))
     z = (F.col("total_events") - F.col("expected_events")) / (
         F.greatest(F.col("spread"), F.lit(1.0)) * F.lit(1.4826)
     )
