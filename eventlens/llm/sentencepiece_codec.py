@@ -14,8 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from eventlens.llm.common import small_batches
 
 SPACE = "▁"
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+MARKS = ".,;:!?"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+# The same, with a word of letters cut off from a mark after it.
+_WORDS_AND_MARKS = re.compile(rf"{SPACE}+[^\W\d_]+(?=[{MARKS}])|{_WORDS.pattern}")
 
 
 class PieceCodec:
@@ -26,7 +29,8 @@ class PieceCodec:
     left. A symbol without a piece becomes its bytes, or the unknown id.
 
     No piece of such vocabularies has other characters before a space mark, so no merge crosses
-    the start of a word, and a word's ids are found once and remembered. Each newly met word is
+    the start of a word, and a word's ids are found once and remembered. Where no piece joins a
+    letter to a mark after it either, those are parted too. Each newly met word is
     checked against the library; where the two differ the library's ids stand and are counted.
     """
 
@@ -43,8 +47,11 @@ class PieceCodec:
             int(library.id_to_piece(i)[3:5], 16): i for i in every if library.is_byte(i)
         }
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
+        marked = any(re.search(rf"[^\W\d_][{MARKS}]", piece) for piece in self.pieces)
+        self.words = _WORDS if marked else _WORDS_AND_MARKS
+        self.letter_ids = len(library.encode("a"))
         self.prefix = library.normalize("a").removesuffix("a")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of normalised text by merging its symbols in the order of their scores."""
@@ -86,11 +93,11 @@ class PieceCodec:
             self.known.clear()
         for text in texts:
             marked = self.library.normalize(text) if text else ""
-            words = _WORDS.findall(marked) if self.by_word else [marked] if marked else []
+            words = self.words.findall(marked) if self.by_word else [marked] if marked else []
             new = [w for w in dict.fromkeys(words) if w not in self.known]
             differing = 0
             for word, (ids, own) in zip(new, self._checked(new)):
-                self.known[word] = ids
+                self.known[word] = tuple(ids)
                 differing += ids != own
             all_ids: list[int] = []
             for word in words:
@@ -102,10 +109,16 @@ class PieceCodec:
     def _checked(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         # The library puts a space mark before a text, which stands for the word's first one. It
         # does so for no empty text, so a mark by itself can't be checked.
-        plain = [w.removeprefix(self.prefix).replace(SPACE, " ") for w in words]
-        for text, ids, word in zip(plain, self.library.encode(plain, num_threads=1), words):
+        # Marks that follow a word are checked after a letter.
+        follows = [w[0] in MARKS for w in words]
+        plain = [
+            "a" + w if after else w.removeprefix(self.prefix).replace(SPACE, " ")
+            for w, after in zip(words, follows)
+        ]
+        found = self.library.encode(plain, num_threads=1)
+        for word, text, after, ids in zip(words, plain, follows, found):
             own = self.merge(word)
-            yield (ids if text else own), own
+            yield (ids[self.letter_ids * after :] if text else own), own
 
 
 @lru_cache(maxsize=1)
