@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import sys
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +19,9 @@ from eventlens.llm.common import small_batches
 
 SPACE = "▁"
 REMEMBERED = 600_000
+# Words of up to so many characters are merged side by side, so many at a time.
+SHORT = 32
+ABREAST = 4_096
 MARKS = ".,;:!?"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # The same, with a word of letters cut off from a mark after it.
@@ -28,6 +35,9 @@ class PieceCodec:
     vocabulary; the pair with the best score is merged first, the leftmost on a tie, until none is
     left. A symbol without a piece becomes its bytes, or the unknown id.
 
+    Short words are merged side by side: each is a row of symbols with an agenda of its own, and
+    every step merges the best pair of each row.
+
     No piece of such vocabularies has other characters before a space mark, so no merge crosses
     the start of a word, and a word's ids are found once and remembered. Where no piece joins a
     letter to a mark after it either, those are parted too. Each newly met word is
@@ -51,10 +61,73 @@ class PieceCodec:
         self.words = _WORDS if marked else _WORDS_AND_MARKS
         self.letter_ids = len(library.encode("a"))
         self.prefix = library.normalize("a").removesuffix("a")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
+        self._number_pieces()
+
+    def _number_pieces(self) -> None:
+        """Pieces as numbers: their ranks by score, their characters and the pairs that join."""
+        number = {piece: i for i, piece in enumerate(self.pieces)}
+        self.none = none = len(number)
+        scores = [score for score, _ in self.pieces.values()]
+        ranks = np.unique(scores, return_inverse=True)[1]
+        self.ranks = np.append(ranks, none).astype(np.int32)
+        self.ids = np.array([i for _, i in self.pieces.values()], np.int32)
+        self.of_character = np.full(sys.maxunicode + 1, none, np.int32)
+        joints = {}
+        for piece, joint in number.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = joint
+            for i in range(1, len(piece)):
+                left, right = number.get(piece[:i]), number.get(piece[i:])
+                if left is not None and right is not None:
+                    joints[left * (none + 1) + right] = joint
+        # The last entry stands for all pairs beyond the others.
+        self.pairs = np.array([*sorted(joints), (none + 1) ** 2], np.int64)
+        self.joints = np.array([*(joints[pair] for pair in sorted(joints)), none], np.int32)
+
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joints[at], self.none)
+
+    def merge_abreast(self, words: list[str]) -> list[bytes]:
+        """What ``merge`` finds for each of ``words``, none of them empty."""
+        width, none = max(map(len, words)), self.none
+        characters = np.array(words, f"<U{width}").view(np.uint32).reshape(-1, width)
+        symbols = np.full((len(words), width + 1), none, np.int32)
+        symbols[:, :-1] = self.of_character[characters]
+        agenda = np.full_like(symbols, none)
+        agenda[:, :-1] = self._joint(symbols[:, :-1], symbols[:, 1:])
+        plain = (symbols != none).sum(axis=1) == list(map(len, words))
+        merged, rows, columns = symbols.copy(), np.arange(len(words)), np.arange(width + 1)
+        while len(rows):
+            ranks = self.ranks[agenda]
+            best = ranks.argmin(axis=1)
+            going = ranks[np.arange(len(rows)), best] < none
+            merged[rows[~going]] = symbols[~going]
+            rows, symbols, agenda, best = rows[going], symbols[going], agenda[going], best[going]
+            each, before = np.arange(len(rows)), np.maximum(best - 1, 0)
+            joint = agenda[each, best]
+            # The joint piece takes the left symbol's place, and what follows the right one moves up.
+            source = np.minimum(columns + (columns > best[:, None]), width)
+            symbols = np.take_along_axis(symbols, source, axis=1)
+            agenda = np.take_along_axis(agenda, source, axis=1)
+            symbols[each, best] = joint
+            for i in (before, best):
+                agenda[each, i] = self._joint(symbols[each, i], symbols[each, i + 1])
+        used = merged != none
+        ids = self.ids[merged[used]].tobytes()
+        ends = (4 * used.sum(axis=1).cumsum()).tolist()
+        # Characters without a piece need their bytes.
+        return [
+            ids[start:end] if simple else self.merge(word)
+            for word, simple, start, end in zip(words, plain.tolist(), [0, *ends], ends)
+        ]
 
-    def merge(self, word: str) -> list[int]:
-        """Ids of normalised text by merging its symbols in the order of their scores."""
+    def merge(self, word: str) -> bytes:
+        """Ids of normalised text, as 32-bit integers, by merging its symbols in the order of
+        their scores."""
         pieces, symbols = self.pieces, list(word)
         before = list(range(-1, len(word) - 1))
         after = [*range(1, len(word)), -1]
@@ -84,41 +157,44 @@ class PieceCodec:
                 ids.extend(self.bytes[b] for b in symbol.encode())
             elif not ids or ids[-1] != self.library.unk_id():
                 ids.append(self.library.unk_id())
-        return ids
+        return array("i", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[int]]:
-        """Ids of each text, and how many of its newly met words the library corrected."""
-        found, corrected = [], []
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
+        """Ids of each text, as 32-bit integers, and in how many of its words the library's ids
+        had to be taken."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for text in texts:
-            marked = self.library.normalize(text) if text else ""
-            words = self.words.findall(marked) if self.by_word else [marked] if marked else []
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            differing = 0
-            for word, (ids, own) in zip(new, self._checked(new)):
-                self.known[word] = tuple(ids)
-                differing += ids != own
-            all_ids: list[int] = []
-            for word in words:
-                all_ids += self.known[word]
-            found.append(all_ids)
-            corrected.append(differing)
-        return found, corrected
-
-    def _checked(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        marked = [self.library.normalize(text) if text else "" for text in texts]
+        words = [
+            self.words.findall(text) if self.by_word else [text] if text else [] for text in marked
+        ]
+        self._learn({word for found in words for word in found if word not in self.known})
+        ids = [b"".join(map(self.known.__getitem__, found)) for found in words]
+        if not self.differing:
+            return ids, [0] * len(texts)
+        return ids, [sum(map(self.differing.__contains__, found)) for found in words]
+
+    def _learn(self, new: Iterable[str]) -> None:
+        words = sorted(new, key=len)
+        short = bisect_right(words, SHORT, key=len)
+        own: list[bytes] = []
+        for start in range(0, short, ABREAST):
+            own += self.merge_abreast(words[start : min(short, start + ABREAST)])
+        own += map(self.merge, words[short:])
         # The library puts a space mark before a text, which stands for the word's first one. It
         # does so for no empty text, so a mark by itself can't be checked.
         # Marks that follow a word are checked after a letter.
-        follows = [w[0] in MARKS for w in words]
+        follows = [word[0] in MARKS for word in words]
         plain = [
-            "a" + w if after else w.removeprefix(self.prefix).replace(SPACE, " ")
-            for w, after in zip(words, follows)
+            "a" + word if after else word.removeprefix(self.prefix).replace(SPACE, " ")
+            for word, after in zip(words, follows)
         ]
         found = self.library.encode(plain, num_threads=1)
-        for word, text, after, ids in zip(words, plain, follows, found):
-            own = self.merge(word)
-            yield (ids[self.letter_ids * after :] if text else own), own
+        for word, text, after, ids, merged in zip(words, plain, follows, found, own):
+            checked = array("i", ids[self.letter_ids * after :]).tobytes() if text else merged
+            self.known[word] = checked
+            if checked != merged:
+                self.differing.add(word)
 
 
 @lru_cache(maxsize=1)
@@ -133,22 +209,24 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     Ids equal those of the sentencepiece library for the whole text, without sampling. Null and
     empty texts have the end id only. Rows keep their number; an empty table gives an empty one.
 
-    Returns doc_id, ids, decoded and n_corrected (words on which this encoder and the library
-    differed, so that the library's ids were taken; 0 is expected).
+    Returns doc_id, ids, decoded and n_corrected (words of the document on which this encoder and
+    the library differed, so that the library's ids were taken; 0 is expected).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        end = [codec.library.eos_id()]
+        end = array("i", [codec.library.eos_id()]).tobytes()
         for batch in small_batches(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             found, corrected = codec.encode(texts)
-            ids = [x + end for x in found]
+            ids = np.frombuffer(b"".join(x + end for x in found), np.int32)
+            ends = np.cumsum([0, *(len(x) // 4 + 1 for x in found)]).tolist()
+            decoded = [codec.library.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(ids, pa.list_(pa.int32())),
-                    pa.array([codec.library.decode(x) for x in ids], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                    pa.array(decoded, pa.string()),
                     pa.array(corrected, pa.int32()),
                 ],
                 ["doc_id", "ids", "decoded", "n_corrected"],
