@@ -41,26 +41,27 @@ def fork_roots(edges: DataFrame) -> DataFrame:
     """Per repository in any edge: its root and depth (null depth for nodes reaching a cycle,
     whose root is the smallest id on that cycle)."""
     parents = edges.groupBy("child").agg(F.min("parent").alias("parent"))
-    nodes = (
+    # Repositories that are no fork are their own roots; only forks look their parent up.
+    roots = (
         edges.select(F.col("parent").alias("node"))
-        .union(edges.select(F.col("child").alias("node")))
         .distinct()
-    )
-    with_parent = nodes.join(parents, nodes.node == parents.child, "left").select(
-        "node", "parent"
-    )
-    # A node is resolved when its pointer is a root; a pointer is a root when it has no parent.
-    grand = parents.select(F.col("child").alias("parent"), F.lit(False).alias("parent_is_root"))
-    resolved = (
-        with_parent.join(grand, "parent", "left")
+        .join(parents.select(F.col("child").alias("node")), "node", "left_anti")
         .select(
             "node",
-            F.coalesce("parent", "node").alias("ptr"),
-            F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-            (F.col("parent").isNull() | F.coalesce("parent_is_root", F.lit(True))).alias("resolved"),
+            F.col("node").alias("ptr"),
+            F.lit(0).cast("long").alias("dist"),
+            F.lit(True).alias("resolved"),
         )
-        .checkpoint()
     )
+    # A fork is resolved when its pointer is a root; a pointer is a root when it has no parent.
+    grand = parents.select(F.col("child").alias("parent"), F.lit(False).alias("parent_is_root"))
+    forks = parents.join(grand, "parent", "left").select(
+        F.col("child").alias("node"),
+        F.col("parent").alias("ptr"),
+        F.lit(1).cast("long").alias("dist"),
+        F.coalesce("parent_is_root", F.lit(True)).alias("resolved"),
+    )
+    resolved = roots.unionByName(forks).checkpoint()
     total = resolved.count()
     pending_count = resolved.where(~F.col("resolved")).count()
     for _ in range(max(1, math.ceil(math.log2(max(total, 2)))) + 2):

@@ -109,17 +109,19 @@ def _renames(staged: DataFrame, key: str, name: str, out_key: str, plural: str)
     """Keys seen under two or more names: how many, the first name and the last name.
 
     The first name is the one at the earliest ``created_at`` and the last the one at the latest,
-    ties going to the smallest name; both are min aggregates over (time, name) pairs, so no
-    window or sort of the whole table is needed.
+    ties going to the smallest name. Events are first folded into one row per key and name.
     """
     rows = staged.where(F.col(key).isNotNull() & F.col(name).isNotNull())
     micros = F.unix_micros("created_at")
+    names = rows.groupBy(F.col(key).alias(out_key), F.col(name).alias("n")).agg(
+        F.min(micros).alias("first_t"), F.max(micros).alias("last_t")
+    )
     return (
-        rows.groupBy(F.col(key).alias(out_key))
+        names.groupBy(out_key)
         .agg(
-            F.count_distinct(name).alias(plural),
-            F.min(F.struct(micros.alias("t"), F.col(name).alias("n"))).alias("first"),
-            F.min(F.struct((-micros).alias("t"), F.col(name).alias("n"))).alias("last"),
+            F.count(F.lit(1)).alias(plural),
+            F.min(F.struct("first_t", "n")).alias("first"),
+            F.min(F.struct((-F.col("last_t")).alias("t"), "n")).alias("last"),
         )
         .where(F.col(plural) > 1)
         .select(

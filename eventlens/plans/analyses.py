@@ -4,6 +4,7 @@ stages it and runs one operator."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import activity, approx, forks, marts, payloads, sessions, trends
 from eventlens.operators.staging import stage_events
@@ -122,7 +123,15 @@ def actor_events_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def sampled_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.sampled_type_shares(_staged(spark, tables_dir))
+    """Each event type's share, estimated from one percent of the staged rows.
+
+    Rows are drawn by their place in the stored files, so the sample does not depend on how a
+    scan is split into tasks.
+    """
+    configure(spark)
+    raw = read_table(spark, tables_dir, "events_raw")
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", "id")
+    return approx.sampled_type_shares(stage_events(raw.withColumn("place", place), ("place",)), "place")
 
 
 def fork_network_roots(spark: SparkSession, tables_dir: str) -> DataFrame:

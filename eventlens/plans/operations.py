@@ -88,10 +88,7 @@ def land_day_files(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LAND
         read_table(spark, tables_dir, "archive_hours"),
     )
     rows = plan.collect()
-    if any(r["outcome"] == "error" for r in rows):
-        raise landing.LandingFailed(f"archive errors while landing {day}")
-    if not any(r["landed"] for r in rows):
-        raise landing.LandingFailed(f"no hourly file landed for {day}")
+    landing.assert_outcomes(day, rows)
     return spark.createDataFrame(rows, plan.schema)
 
 

@@ -1,5 +1,9 @@
 """Jobs that run the streaming pipelines over a tables folder to the end of the available data
-and return their stored results."""
+and return their stored results.
+
+Each job keeps its results and checkpoint in a work folder. Called again with the same folder it
+takes in only what is new; without one it starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -24,10 +28,10 @@ INGESTED = T.StructType(
 )
 
 
-def _start(spark: SparkSession, name: str) -> str:
+def _start(spark: SparkSession, name: str, work: str | None) -> str:
     configure(spark)
     jobs.use_rocksdb_state(spark)
-    return new_work_dir(spark, name)
+    return work or new_work_dir(spark, name)
 
 
 def ingest_lake_stream(
@@ -40,13 +44,17 @@ def ingest_lake_stream(
     return raw.select(*INGESTED.fieldNames())
 
 
-def stream_ingest_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_lake_stream(spark, tables_dir, _start(spark, "stream-ingest"))
+def stream_ingest_lake(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
+    return ingest_lake_stream(spark, tables_dir, _start(spark, "stream-ingest", work))
 
 
-def stream_hourly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_type_counts(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
     """Events per (UTC hour, type) over the raw table read as a stream."""
-    work = _start(spark, "stream-hourly")
+    work = _start(spark, "stream-hourly", work)
     raw = stream_table(spark, tables_dir, "events_raw", RAW_TABLE)
     jobs.hourly_type_partials(raw, f"{work}/partials", f"{work}/checkpoint")
     schema = "window_start timestamp, event_type string, events bigint"
@@ -54,9 +62,11 @@ def stream_hourly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.sum_partials(partials, ["window_start", "event_type"], "events")
 
 
-def stream_daily_unique_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_unique_actors(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
     """Staged events and exact distinct actors per UTC date over the raw table as a stream."""
-    work = _start(spark, "stream-daily-actors")
+    work = _start(spark, "stream-daily-actors", work)
     jobs.daily_event_partials(
         stream_table(spark, tables_dir, "events_raw", RAW_TABLE),
         f"{work}/events",
@@ -85,9 +95,11 @@ def stream_daily_unique_actors(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_events(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
     """One row per distinct staged event id over the raw table read as a stream."""
-    work = _start(spark, "stream-dedup")
+    work = _start(spark, "stream-dedup", work)
     jobs.dedup_events(
         stream_table(spark, tables_dir, "events_raw", RAW_TABLE), f"{work}/events", f"{work}/checkpoint"
     )

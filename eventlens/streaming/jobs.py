@@ -58,8 +58,10 @@ def batch_folder_writer(out_path: str) -> Callable[[DataFrame, int], None]:
 def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batch outputs written by ``batch_folder_writer`` (empty if none yet)."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path).drop("batch_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

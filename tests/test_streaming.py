@@ -128,3 +128,19 @@ def test_hourly_counts_resume_when_new_files_arrive(spark, tables):
         F.count(F.lit(1)).alias("events")
     )
     assert_same_rows(spark_rows(resumed), spark_rows(batch))
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_hourly_type_counts, streams.stream_daily_unique_actors, streams.stream_dedup_events]
+)
+def test_jobs_called_again_take_in_only_new_files(spark, job):
+    raw = read_table(spark, data_dir("sf0.001"), "events_raw")
+    source, work = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="work-")
+    is_early = F.col("load_date") < F.lit("2026-10-01").cast("date")
+    for part in (raw.where(is_early), raw.where(~is_early)):
+        part.write.mode("append").parquet(f"{source}/events_raw.parquet")
+        resumed = job(spark, source, work)
+    at_once = job(spark, source)
+    if job is streams.stream_dedup_events:  # which copy of an event is kept is open
+        resumed, at_once = resumed.select("event_id"), at_once.select("event_id")
+    assert_same_rows(spark_rows(resumed), spark_rows(at_once))

@@ -82,3 +82,17 @@ def test_a_day_without_events_is_an_anomaly(spark):
     assert [(r.event_date, r.total_events, r.reasons) for r in found.collect()] == [
         (start + timedelta(days=30), 0, "volume_low")
     ]
+
+
+def test_payloads_stay_json_whatever_their_type(spark):
+    configure(spark)
+    # Made-up lines: a payload, and the JSON text it is kept as.
+    payloads = {
+        '"text"': '"text"', "7": "7", "[1,2]": "[1,2]", "null": None,
+        '{"a":{"b":"c"}}': '{"a":{"b":"c"}}', '{"a":1,"a":2}': '{"a":2}',
+    }
+    lines = [(i, f'{{"id":"{i}","payload":{text}}}') for i, text in enumerate(payloads)]
+    rows = parse_lines(spark.createDataFrame(lines, "n int, line string")).collect()
+    assert {r.n: (r.is_bad, r.payload) for r in rows} == {
+        i: (False, kept) for i, kept in enumerate(payloads.values())
+    }
