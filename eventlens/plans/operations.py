@@ -75,8 +75,11 @@ def landing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_day_files(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DAY) -> DataFrame:
-    """Per hour of ``day``: whether its file is already in the lake, or what the archive answers.
+def day_landing_plan(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DAY
+) -> DataFrame:
+    """What landing ``day`` will do, without copying anything: per hour, whether its file is
+    already in the lake, or what the archive answers.
 
     Fails when an hour answers with an error or when no hour of the day is landed.
     """
