@@ -6,9 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import activity, approx, forks, marts, payloads, sessions, trends
+from eventlens.operators import (
+    activity,
+    approx,
+    community,
+    forks,
+    marts,
+    payloads,
+    pull_requests,
+    sessions,
+    trends,
+)
 from eventlens.operators.staging import stage_events
-from eventlens.session import configure, new_work_dir
+from eventlens.session import checkpoint_root, configure, new_work_dir
 from eventlens.sources.tables import read_table
 
 DEFAULT_RANGE = ("2026-10-01", "2026-10-30")
@@ -135,7 +145,7 @@ def sampled_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fork_network_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new_work_dir(spark, "forks")  # makes sure a checkpoint folder is set
+    checkpoint_root(spark)
     return forks.fork_roots(forks.fork_edges(_staged(spark, tables_dir, ("payload",))))
 
 
@@ -157,3 +167,34 @@ def repo_star_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each actor, split at 30 minutes without events."""
     return sessions.actor_sessions(_staged(spark, tables_dir))
+
+
+def actor_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the actors first seen in a week, how many are active in each later week."""
+    return community.actor_retention_weekly(_staged(spark, tables_dir))
+
+
+def repo_bus_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few people make half of each repository's pushes."""
+    return community.repo_bus_factor(_staged(spark, tables_dir))
+
+
+def throwaway_star_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each repository's stars by accounts that were seen doing nothing else."""
+    return community.throwaway_star_share(_staged(spark, tables_dir))
+
+
+def _pull_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return stage_events(read_table(spark, tables_dir, "pull_events"), ("payload",))
+
+
+def pr_merge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from opening to merge, per repository and day of merging."""
+    return pull_requests.merge_latency(_pull_events(spark, tables_dir))
+
+
+def pr_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open pull requests of each repository at the end of each day."""
+    checkpoint_root(spark)
+    return pull_requests.backlog_daily(_pull_events(spark, tables_dir))

@@ -98,3 +98,12 @@ def day_landing_plan(
 def restart_incomplete_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return runs.restart_points(read_table(spark, tables_dir, "task_runs"))
+
+
+def archive_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every archive hour, whether its events reached the raw table or where they were lost."""
+    return landing.archive_coverage(
+        read_table(spark, tables_dir, "archive_hours"),
+        read_table(spark, tables_dir, "lake_objects"),
+        stage_events(_raw(spark, tables_dir)),
+    )

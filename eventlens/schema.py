@@ -155,6 +155,7 @@ EVENT_KINDS = T.StructType(
 # Tables read with a declared schema rather than one inferred from the files.
 DECLARED = {
     "events_raw": RAW_TABLE,
+    "pull_events": RAW_TABLE,
     "lake_lines": LAKE_LINES,
     "lake_objects": LAKE_OBJECTS,
     "archive_hours": ARCHIVE_HOURS,

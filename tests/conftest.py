@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "events_raw",
+    "pull_events",
     "lake_lines",
     "lake_objects",
     "archive_hours",
