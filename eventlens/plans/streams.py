@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.plans.warehouse import Warehouse
 from eventlens.schema import LAKE_LINES, RAW_TABLE
 from eventlens.session import configure, new_work_dir
 from eventlens.sources.tables import stream_table
@@ -37,10 +38,12 @@ def _start(spark: SparkSession, name: str, work: str | None) -> str:
 def ingest_lake_stream(
     spark: SparkSession, tables_dir: str, work: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the lake lines of ``tables_dir`` into a raw table under ``work``; return it."""
+    """Stream the lake lines of ``tables_dir`` into the raw table of the warehouse at ``work``;
+    return the streamed events."""
+    streamed = Warehouse(work).streamed_path
     lines = stream_table(spark, tables_dir, "lake_lines", LAKE_LINES, max_files_per_trigger)
-    jobs.ingest_lake(lines, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoints/ingest")
-    raw = jobs.read_batch_folders(spark, f"{work}/raw", INGESTED)
+    jobs.ingest_lake(lines, streamed, f"{work}/streamed_quarantine", f"{work}/checkpoints/ingest")
+    raw = jobs.read_batch_folders(spark, streamed, INGESTED)
     return raw.select(*INGESTED.fieldNames())
 
 

@@ -5,6 +5,8 @@
     {root}/raw/load_date=D/event_date=E/part-*.parquet   raw events, one folder per daily batch
     {root}/marts/{daily,type_summary,hourly}/             marts, replaced in full
     {root}/quarantine/load_date=D/                        lake lines that could not be loaded
+    {root}/streamed/batch_id=N/                           raw events appended by a stream
+    {root}/progress/D/                                    finished tasks of the day's run
 
 The raw table is partitioned by the batch that loaded a row first and by the row's UTC event
 date second. Replacing a batch overwrites exactly ``load_date=D``, which is idempotent whatever
@@ -14,6 +16,7 @@ event dates the batch holds (late events, null timestamps, an empty batch), whil
 A warehouse can sit on top of an existing raw table kept elsewhere (``base``, raw columns plus
 ``load_date``). Loading a day then writes only that day's batch: the raw table reads as the base
 without the batches loaded here, plus those batches. History is never rewritten to load a day.
+Streamed events belong to the raw table until their day is loaded as a batch, which replaces them.
 """
 
 from __future__ import annotations
@@ -64,6 +67,13 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def streamed_path(self) -> str:
+        return f"{self.root}/streamed"
+
+    def progress_path(self, day: str) -> str:
+        return f"{self.root}/progress/{day}"
+
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
@@ -75,9 +85,10 @@ class Warehouse:
     def read_mart(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.mart_path(name))
 
-    def _stored_raw(self, spark: SparkSession) -> DataFrame | None:
+    def read_if_stored(self, spark: SparkSession, path: str, schema) -> DataFrame | None:
+        """The Parquet files under ``path``, or None while nothing is written there."""
         try:
-            return spark.read.schema(STORED_RAW).parquet(self.raw_path)
+            return spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -93,14 +104,14 @@ class Warehouse:
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
         """The raw table (raw columns, ``load_date``, ``event_date``)."""
-        stored = self._stored_raw(spark)
-        if self.base is None:
-            if stored is None:
-                return spark.createDataFrame([], STORED_RAW)
-            return stored
-        days = self.loaded_days(spark)
-        base = self.base.select(*RAW_COLUMNS, "load_date")
-        if days:
-            base = base.where(~F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
-        base = base.withColumn("event_date", utc_date("created_at"))
-        return base if stored is None else base.unionByName(stored)
+        days = [F.lit(d).cast("date") for d in self.loaded_days(spark)]
+        raw = self.read_if_stored(spark, self.raw_path, STORED_RAW)
+        streamed = self.read_if_stored(spark, self.streamed_path, RAW_TABLE)
+        for older in (self.base, streamed):
+            if older is not None:
+                kept = older.select(*RAW_COLUMNS, "load_date")
+                if days:
+                    kept = kept.where(~F.col("load_date").isin(days) | F.col("load_date").isNull())
+                kept = kept.withColumn("event_date", utc_date("created_at"))
+                raw = kept if raw is None else kept.unionByName(raw)
+        return spark.createDataFrame([], STORED_RAW) if raw is None else raw

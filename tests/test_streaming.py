@@ -14,6 +14,8 @@ from eventlens.functions.calendar import utc_hour_start
 from eventlens.operators import lake, marts
 from eventlens.operators.staging import stage_events
 from eventlens.plans import streams
+from eventlens.plans.load import load_lines
+from eventlens.plans.warehouse import Warehouse
 from eventlens.schema import LAKE_LINES, RAW_TABLE
 from eventlens.session import configure
 from eventlens.sources.tables import read_table
@@ -64,7 +66,9 @@ def test_ingest_resumes_exactly_once(spark, tables):
     configure(spark)
     source = _split_lines(spark, tables)
     work = tempfile.mkdtemp(prefix="ingest-")
-    raw, quarantine, checkpoint = f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint"
+    warehouse = Warehouse(work)
+    raw, quarantine = warehouse.streamed_path, f"{work}/streamed_quarantine"
+    checkpoint = f"{work}/checkpoints/ingest"
     write = jobs.ingest_batch_writer(raw, quarantine)
     crashed = []
 
@@ -89,6 +93,11 @@ def test_ingest_resumes_exactly_once(spark, tables):
         .select("file_path", "line_no", "id", "type", "created_at", "load_date")
     )
     assert_same_rows(spark_rows(resumed), spark_rows(expected))
+    stored = warehouse.read_raw(spark).select("id", "type", "created_at", "load_date")
+    assert_same_rows(spark_rows(stored), spark_rows(expected.select(*stored.columns)))
+    load_lines(spark, read_table(spark, tables, "lake_lines"), warehouse)
+    assert warehouse.read_raw(spark).count() == expected.count()
+    assert not os.listdir(f"{work}/_incoming")
     bad = spark.read.parquet(quarantine).count()
     assert bad == lake.quarantine_lines(read_table(spark, tables, "lake_lines")).count()
     assert os.path.isdir(checkpoint)
