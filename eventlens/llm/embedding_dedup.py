@@ -21,6 +21,7 @@ from eventlens.llm.components import component_roots
 
 FIT_ROWS = 20_000
 PROBE_ROWS = 1_000
+TURNS = 8
 CELL_ROWS = 500
 MOST_CODEWORDS = 4_096
 MOST_VISITS = 256
@@ -72,41 +73,41 @@ def nearest_cells(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], visits
     return np.take_along_axis(cells, first, axis=1)
 
 
+def meeting_visits(rows: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """At which visit, counted from 1, each row reaches each of its ``cells``."""
+    half = rows.shape[1] // 2
+    first, second = (_distances(part, words) for part, words in zip((rows[:, :half], rows[:, half:]), books))
+    visits = np.empty(cells.shape, np.int64)
+    for k, (a, b) in enumerate(zip(first, second)):
+        in_order = np.sort(b)
+        for turn, (i, j) in enumerate(zip(*np.divmod(cells[k], len(b)))):
+            # The small term keeps rounding from counting the cell itself as a nearer one.
+            visits[k, turn] = 1 + np.searchsorted(in_order, a[i] + b[j] - a - 1e-12).sum()
+    return visits
+
+
 def visits_needed(
-    vectors: DataFrame, sample: pa.Table, books: tuple[np.ndarray, np.ndarray],
-    min_cosine: float, target_recall: float,
+    units: np.ndarray, books: tuple[np.ndarray, np.ndarray], min_cosine: float, target_recall: float
 ) -> int:
-    """How many cells to visit so that ``target_recall`` of the sample's true links are found.
+    """How many cells to visit so that ``target_recall`` of the links at ``min_cosine`` are found.
 
-    Compares the sampled vectors with all others, in blocks, and counts at which visit each link
-    would be met. Only these counts, of a fixed number, come to the driver.
+    Real links may be missing from a sample, or nearly all belong to one group. So each sampled
+    vector is turned towards others until their cosine is exactly ``min_cosine``, which gives the
+    links that are hardest to find, along directions in which the data vary. Vectors that are near
+    to each other share one vote, whatever their number.
     """
-    probes, nodes = unit_rows(sample["embedding"].combine_chunks()), sample["node"].to_numpy()
-    most = min(MOST_VISITS, len(books[0]) * len(books[1]))
-    cells = nearest_cells(probes, books, most)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(most + 1, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = unit_rows(batch.column("embedding"))
-            linked = probes @ rows.T >= min_cosine
-            linked &= nodes[:, None] != batch.column("node").to_numpy()[None, :]
-            probe, row = np.nonzero(linked)
-            home = nearest_cells(rows, books, 1)[:, 0]
-            for start in range(0, len(probe), 1 << 16):
-                p, r = probe[start : start + (1 << 16)], row[start : start + (1 << 16)]
-                same = cells[p] == home[r, None]
-                met += np.bincount(np.where(same.any(axis=1), same.argmax(axis=1), most), minlength=most + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(most + 1)), pa.array(met)], ["visit", "links"])
-
-    rows = vectors.select("node", "embedding").mapInArrow(count, "visit long, links long")
-    met = np.zeros(most + 1)
-    for visit, links in rows.groupBy("visit").agg(F.sum("links")).collect():
-        met[visit] = links
-    reached = np.cumsum(met) >= target_recall * met.sum()
-    return min(most, int(reached.argmax()) + 1)
+    probes, random = units[:PROBE_ROWS], np.random.default_rng(0)
+    votes = 1 / np.maximum(1, (probes @ probes.T >= min_cosine).sum(axis=1))
+    towards = probes[random.choice(len(probes), (len(probes), TURNS), p=votes / votes.sum())]
+    # Noise gives a direction where both vectors are the same.
+    towards = towards + random.normal(scale=1e-6, size=towards.shape)
+    aside = towards - (towards @ probes[:, :, None]) * probes[:, None, :]
+    aside /= np.maximum(np.linalg.norm(aside, axis=2, keepdims=True), 1e-12)
+    turned = min_cosine * probes[:, None, :] + math.sqrt(1 - min_cosine**2) * aside
+    home = nearest_cells(turned.reshape(-1, probes.shape[1]), books, 1).reshape(-1, TURNS)
+    visits = meeting_visits(probes, home, books)
+    met = np.cumsum(np.bincount(visits.ravel(), np.repeat(votes, TURNS)))
+    return min(MOST_VISITS, int((met >= target_recall * met[-1]).argmax()))
 
 
 def _blocks(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -178,8 +179,8 @@ def near_vectors(
 
     Equal vectors are searched for once and count as often as they occur. The codebooks are
     fitted on at most ``FIT_ROWS`` vectors picked by their hash; every vector is indexed. The number
-    of cells to visit is the least that finds ``target_recall`` of the links of ``PROBE_ROWS`` sampled
-    vectors, which are compared with all others. Each link found is verified in double
+    of cells to visit is the least that finds ``target_recall`` of made-up neighbours, at a cosine of
+    ``min_cosine``, of ``PROBE_ROWS`` sampled vectors. Each link found is verified in double
     precision, so none is below ``min_cosine``. Large cells are compared block by block, and only
     counts of links and each block's groups leave a task, never pairs.
 
@@ -187,7 +188,10 @@ def near_vectors(
     and kept (whether that is the row's own). A vector that is null, zero, or holds null or
     non-finite components, whose length is not the commonest one, or that has no vec_id links with nothing.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Each vector is copied to the cells that it visits, so single precision stays as it is.
+    given = embeddings.schema["embedding"].dataType.simpleString()
+    kind = given if given == "array<float>" else "array<double>"
+    rows = embeddings.select("vec_id", F.col("embedding").cast(kind).alias("embedding"))
     usable = F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
@@ -215,12 +219,12 @@ def near_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         "vectors",
     )
-    sample = vectors.orderBy("hash_a", "hash_b").select("node", "embedding").limit(FIT_ROWS).toArrow()
+    sample = vectors.orderBy("hash_a", "hash_b").select("embedding").limit(FIT_ROWS).toArrow()
     units = unit_rows(sample["embedding"].combine_chunks())
     codewords = min(MOST_CODEWORDS, max(1, round(math.sqrt(vectors.count() / CELL_ROWS))))
     half = units.shape[1] // 2
     books = (fit_codebook(units[:, :half], codewords), fit_codebook(units[:, half:], codewords))
-    visits = visits_needed(vectors, sample.slice(0, PROBE_ROWS), books, min_cosine, target_recall)
+    visits = visits_needed(units, books, min_cosine, target_recall)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +236,7 @@ def near_vectors(
                 )
 
     indexed = vectors.select("node", "copies", "embedding").mapInArrow(
-        index, "node long, copies long, embedding array<double>, home long, visits array<long>"
+        index, f"node long, copies long, embedding {kind}, home long, visits array<long>"
     )
     members = _blocks(indexed.withColumn("cell", F.col("home")), "members", ["node", "copies", "embedding", "visits"])
     visitors = _blocks(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -37,6 +38,21 @@ def test_near_vectors(spark):
     assert near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("pairs, crowd", [(8, 0), (60, 2500)], ids=["few pairs", "one large group"])
+def test_rare_near_vectors_are_found(spark, pairs, crowd):
+    rnd = np.random.default_rng(3)
+    units = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    rows = units(rnd.normal(size=(9000, 24)))
+    left = rows[:pairs]
+    aside = rnd.normal(size=left.shape)
+    aside = units(aside - (aside * left).sum(axis=1)[:, None] * left)
+    right = 0.952 * left + np.sqrt(1 - 0.952**2) * aside
+    group = rnd.normal(size=24) + rnd.normal(scale=0.05, size=(crowd, 24))
+    table = spark.createDataFrame([*enumerate(np.concatenate([rows, right, group]).tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in near_vectors(table).where(f"vec_id between 9000 and {8999 + pairs}").collect()}
+    assert [found[9000 + i] for i in range(pairs)] == list(range(pairs))
+
+
 def test_conversations_read_back_from_windows(spark):
     # Made-up turns; some look like the marks of chat templates.
     rnd = random.Random(2)
