@@ -24,8 +24,8 @@ PROBE_ROWS = 1_000
 TURNS = 8
 CELL_ROWS = 500
 MOST_CODEWORDS = 4_096
-MOST_VISITS = 256
 BLOCK_ROWS = 1_024
+CELLS_AT_ONCE = 1 << 22
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -67,10 +67,14 @@ def nearest_cells(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], visits
         sorted_distances.append(np.take_along_axis(distances, order, axis=1))
     i, j = np.meshgrid(*(np.arange(x.shape[1]) for x in orders), indexing="ij")
     i, j = (x[(i + 1) * (j + 1) <= visits] for x in (i, j))
-    total = sorted_distances[0][:, i] + sorted_distances[1][:, j]
-    first = np.argsort(total, axis=1, kind="stable")[:, :visits]
-    cells = orders[0][:, i] * len(books[1]) + orders[1][:, j]
-    return np.take_along_axis(cells, first, axis=1)
+    found, step = [], max(1, CELLS_AT_ONCE // len(i))
+    for start in range(0, len(rows), step):
+        at = slice(start, start + step)
+        total = sorted_distances[0][at][:, i] + sorted_distances[1][at][:, j]
+        first = np.argsort(total, axis=1, kind="stable")[:, :visits]
+        cells = orders[0][at][:, i] * len(books[1]) + orders[1][at][:, j]
+        found.append(np.take_along_axis(cells, first, axis=1))
+    return np.concatenate(found)
 
 
 def meeting_visits(rows: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -107,7 +111,7 @@ def visits_needed(
     home = nearest_cells(turned.reshape(-1, probes.shape[1]), books, 1).reshape(-1, TURNS)
     visits = meeting_visits(probes, home, books)
     met = np.cumsum(np.bincount(visits.ravel(), np.repeat(votes, TURNS)))
-    return min(MOST_VISITS, int((met >= target_recall * met[-1]).argmax()))
+    return min(len(books[0]) * len(books[1]), int((met >= target_recall * met[-1]).argmax()))
 
 
 def _blocks(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -157,8 +161,9 @@ def _compare(min_cosine: float):
                 home = visitors.field("home").to_numpy()
                 away = np.nonzero(home[i] != cell)[0]
                 visits = members.field("visits").flatten().to_numpy().reshape(len(m), -1)
-                for start in range(0, len(away), 1 << 16):
-                    pick = away[start : start + (1 << 16)]
+                step = max(1, CELLS_AT_ONCE // visits.shape[1])
+                for start in range(0, len(away), step):
+                    pick = away[start : start + step]
                     unseen = pick[(visits[j[pick]] != home[i[pick], None]).all(axis=1)]
                     np.add.at(m_links, j[unseen], v_copies[i[unseen]])
                 nodes, at = np.unique(np.concatenate([v, m]), return_inverse=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventlens.llm.chat_format import format_conversations, read_back
-from eventlens.llm.embedding_dedup import near_vectors
+from eventlens.llm.embedding_dedup import fit_codebook, near_vectors, nearest_cells, visits_needed
 from eventlens.llm.quality_classifier import score, train
 from eventlens.llm.url_filter import Rule, judge_urls
 
@@ -53,6 +53,18 @@ def test_rare_near_vectors_are_found(spark, pairs, crowd):
     assert [found[9000 + i] for i in range(pairs)] == list(range(pairs))
 
 
+def test_as_many_cells_are_visited_as_the_recall_needs():
+    rows = np.random.default_rng(8).normal(size=(3000, 16))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    books = fit_codebook(rows[:, :8], 40), fit_codebook(rows[:, 8:], 40)
+    visits = visits_needed(rows, books, 0.5, 0.995)
+    assert 256 < visits <= 1600
+    probe, row = np.nonzero(np.abs(rows[:500] @ rows.T - 0.5) < 0.01)
+    cells, home = nearest_cells(rows[:500], books, visits), nearest_cells(rows, books, 1)
+    assert (cells[probe] == home[row]).any(axis=1).mean() > 0.99
+    assert (np.sort(nearest_cells(rows[:9], books, 1600)) == np.arange(1600)).all()
+
+
 def test_conversations_read_back_from_windows(spark):
     # Made-up turns; some look like the marks of chat templates.
     rnd = random.Random(2)
