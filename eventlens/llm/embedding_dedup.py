@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +115,20 @@ def visits_needed(
     return min(len(books[0]) * len(books[1]), int((met >= target_recall * met[-1]).argmax()))
 
 
+def _fitted(
+    vectors: DataFrame, length: int, codewords: int, min_cosine: float, target_recall: float
+) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Codebooks for the vectors of one length, and how many cells each of them visits."""
+    half = length // 2
+    if codewords == 1:
+        return (np.zeros((1, half)), np.zeros((1, length - half))), 1
+    own = vectors.where(F.size("embedding") == length)
+    sample = own.orderBy("hash_a", "hash_b").select("embedding").limit(FIT_ROWS).toArrow()
+    units = unit_rows(sample["embedding"].combine_chunks())
+    books = (fit_codebook(units[:, :half], codewords), fit_codebook(units[:, half:], codewords))
+    return books, visits_needed(units, books, min_cosine, target_recall)
+
+
 def _blocks(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
     """The rows of each cell in blocks of about ``BLOCK_ROWS``, one array for each column."""
     sizes = settled(rows.groupBy(F.col("cell").alias("of_cell")).count())
@@ -182,16 +197,17 @@ def near_vectors(
 ) -> DataFrame:
     """Links all vectors with a cosine of at least ``min_cosine`` and groups them.
 
-    Equal vectors are searched for once and count as often as they occur. The codebooks are
-    fitted on at most ``FIT_ROWS`` vectors picked by their hash; every vector is indexed. The number
-    of cells to visit is the least that finds ``target_recall`` of made-up neighbours, at a cosine of
+    Only vectors of the same length are compared, and each length has cells of its own. Equal
+    vectors are searched for once and count as often as they occur. The codebooks are fitted on at
+    most ``FIT_ROWS`` vectors picked by their hash; every vector is indexed. The number of cells to
+    visit is the least that finds ``target_recall`` of made-up neighbours, at a cosine of
     ``min_cosine``, of ``PROBE_ROWS`` sampled vectors. Each link found is verified in double
     precision, so none is below ``min_cosine``. Large cells are compared block by block, and only
     counts of links and each block's groups leave a task, never pairs.
 
     Returns vec_id, n_links (other rows linked directly), component_id (smallest vec_id reachable)
     and kept (whether that is the row's own). A vector that is null, zero, or holds null or
-    non-finite components, whose length is not the commonest one, or that has no vec_id links with nothing.
+    non-finite components, or that has no vec_id links with nothing.
     """
     # Each vector is copied to the cells that it visits, so single precision stays as it is.
     given = embeddings.schema["embedding"].dataType.simpleString()
@@ -212,32 +228,28 @@ def near_vectors(
         F.xxhash64(same).alias("hash_a"),
         F.xxhash64(F.lit(1), same).alias("hash_b"),
     )
-    lengths = rows.where("usable").groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    alone = F.col("vec_id").alias("component_id")
-    if commonest is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
-    rows = rows.withColumn("usable", F.col("usable") & (F.size("embedding") == commonest.length))
     vectors = stored(
         rows.where("usable")
         .groupBy("hash_a", "hash_b")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         "vectors",
     )
-    sample = vectors.orderBy("hash_a", "hash_b").select("embedding").limit(FIT_ROWS).toArrow()
-    units = unit_rows(sample["embedding"].combine_chunks())
-    codewords = min(MOST_CODEWORDS, max(1, round(math.sqrt(vectors.count() / CELL_ROWS))))
-    half = units.shape[1] // 2
-    books = (fit_codebook(units[:, :half], codewords), fit_codebook(units[:, half:], codewords))
-    visits = visits_needed(units, books, min_cosine, target_recall)
+    grids, n_cells = {}, 0
+    for length, count in vectors.groupBy(F.size("embedding")).count().collect():
+        codewords = min(MOST_CODEWORDS, max(1, round(math.sqrt(count / CELL_ROWS))))
+        grids[length] = (n_cells, *_fitted(vectors, length, codewords, min_cosine, target_recall))
+        n_cells += codewords**2
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                cells = nearest_cells(unit_rows(batch.column("embedding")), books, visits)
+            lengths = pc.list_value_length(batch.column("embedding"))
+            for length in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, length))
+                first, books, visits = grids[length]
+                cells = first + nearest_cells(unit_rows(part.column("embedding")), books, visits)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int64()))],
-                    [*batch.schema.names, "home", "visits"],
+                    [*part.columns, pa.array(cells[:, 0]), pa.array(list(cells), pa.list_(pa.int64()))],
+                    [*part.schema.names, "home", "visits"],
                 )
 
     indexed = vectors.select("node", "copies", "embedding").mapInArrow(

@@ -38,6 +38,14 @@ def test_near_vectors(spark):
     assert near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0], [2.0, 4.1], [1.0, -1.0], [5.0], [0.5], [-1.0], [3.0, 2.0, 1.0]]
+    table = spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<float>")
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in near_vectors(table).collect())
+    roots, links = [0, 0, 0, 3, 3, 5, 6, 6, 8, 9], [2, 2, 2, 1, 1, 0, 1, 1, 0, 0]
+    assert found == [*zip(range(len(rows)), links, roots)]
+
+
 @pytest.mark.parametrize("pairs, crowd", [(8, 0), (60, 2500)], ids=["few pairs", "one large group"])
 def test_rare_near_vectors_are_found(spark, pairs, crowd):
     rnd = np.random.default_rng(3)
