@@ -14,13 +14,17 @@ from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality_classifier import score, train
 from eventlens.llm.sentencepiece_codec import encode_documents
 from eventlens.llm.simhash_dedup import near_duplicates
+from eventlens.llm.source_divergence import source_divergence
+from eventlens.llm.token_counts import count_tokens
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.url_filter import Rule, judge_urls
+from eventlens.llm.whitening import whiten
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
 FOLDS = 5
+CONTEXT_TOKENS = 2048
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -138,3 +142,40 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
 def equal_texts(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the one that stays of those with the same text but for A-Z's case."""
     return exact_copies(read_table(spark, tables, "documents"))
+
+
+def diverging_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(read_table(spark, tables, "documents"), min_docs=30, top=50)
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, and whether they pass a context of 2,048."""
+    counted = count_tokens(
+        read_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_file("word_bpe_49k.json")
+    )
+    return counted.select(
+        "row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    )
+
+
+def on_grid(vector: Column) -> Column:
+    """Components in whole steps of 1/64, counted from a million below zero; null for a vector
+    that is null or holds null or non-finite components."""
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda c: F.floor(c.cast("double") * 64) + 1_000_000))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings on a grid of 1/64, on their first 32 principal components with unit variance."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", on_grid(F.col("embedding")).alias("x"))
+    return whiten(vectors, "x", components=32).select(
+        "row.vec_id",
+        "component",
+        "n",
+        # Null where the exact number passes 64 bits.
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        "explained",
+        "identity_error",
+    )

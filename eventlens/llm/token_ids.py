@@ -25,7 +25,7 @@ _PIECES = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
 _SPACE_RUN = re.compile(r"\s ")
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies: printable bytes stand
     for themselves, the others for characters from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -47,7 +47,7 @@ class _Remembered:
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         # What normalising does to ASCII letters, where it is as simple as that.
         folds = {ascii_letters: str, ascii_letters.lower(): str.lower}
         self.fold = folds.get(self.normalize(ascii_letters), self.normalize)
