@@ -8,7 +8,10 @@ pairs of every other repository are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,12 +42,35 @@ def in_date_range(staged: DataFrame, start: str, end: str) -> DataFrame:
     are skipped even when the table is not partitioned by date. On the partitioned warehouse
     table the ``event_date`` bound prunes folders as well.
     """
-    first = date.fromisoformat(start)
-    last = date.fromisoformat(end)
-    after_last = last + timedelta(days=1)
-    return staged.where(F.col("event_date").between(F.lit(first), F.lit(last))).where(
-        (F.col("created_at") >= F.timestamp_micros(F.lit(_utc_micros(first))))
-        & (F.col("created_at") < F.timestamp_micros(F.lit(_utc_micros(after_last))))
+    return _within(staged, [(date.fromisoformat(start), date.fromisoformat(end))])
+
+
+def on_dates(staged: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """Staging rows of the given UTC event dates.
+
+    Runs of adjacent dates are stated as ranges, as in ``in_date_range``, so a single date from
+    years ago does not make the scan read the years between.
+    """
+    runs: list[tuple[date, date]] = []
+    for day in sorted(set(dates)):
+        if runs and day - runs[-1][1] == timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return _within(staged, runs)
+
+
+def _within(staged: DataFrame, ranges: list[tuple[date, date]]) -> DataFrame:
+    def any_of(conditions: Iterable[Column]) -> Column:
+        return reduce(or_, conditions, F.lit(False))
+
+    start_of = lambda day: F.timestamp_micros(F.lit(_utc_micros(day)))
+    # Two filters, since only one that is wholly about stored columns reaches the scan.
+    return staged.where(any_of(F.col("event_date").between(F.lit(a), F.lit(b)) for a, b in ranges)).where(
+        any_of(
+            (F.col("created_at") >= start_of(a)) & (F.col("created_at") < start_of(b + timedelta(days=1)))
+            for a, b in ranges
+        )
     )
 
 

@@ -3,7 +3,7 @@
 ::
 
     {root}/raw/load_date=D/event_date=E/part-*.parquet   raw events, one folder per daily batch
-    {root}/marts/{daily,type_summary,hourly}/             marts, replaced in full
+    {root}/marts/{daily,type_summary,hourly}/version=N/   marts, a folder for each rebuild
     {root}/quarantine/load_date=D/                        lake lines that could not be loaded
     {root}/streamed/batch_id=N/                           raw events appended by a stream
     {root}/progress/D/                                    finished tasks of the day's run
@@ -13,6 +13,10 @@ date second. Replacing a batch overwrites exactly ``load_date=D``, which is idem
 event dates the batch holds (late events, null timestamps, an empty batch), while filters on
 ``event_date`` still prune folders.
 
+A mart is read from its latest finished version. A rebuild writes the next one beside it, so the
+mart stays readable meanwhile, and a rebuild that fails changes nothing. Older versions are left
+for the storage's own expiry rules.
+
 A warehouse can sit on top of an existing raw table kept elsewhere (``base``, raw columns plus
 ``load_date``). Loading a day then writes only that day's batch: the raw table reads as the base
 without the batches loaded here, plus those batches. History is never rewritten to load a day.
@@ -36,22 +40,28 @@ from eventlens.schema import RAW_COLUMNS, RAW_TABLE
 STORED_RAW = T.StructType(RAW_TABLE.fields + [T.StructField("event_date", T.DateType())])
 
 _BATCH_FOLDER = re.compile(r"load_date=(\d{4}-\d{2}-\d{2})")
+_VERSION_FOLDER = re.compile(r"version=(\d+)")
 
 
-def _written_days(spark: SparkSession, path: str) -> list[str]:
-    """Load days with a finished batch folder under ``path``, whether or not it holds rows."""
+def _folders(spark: SparkSession, path: str, name: re.Pattern) -> dict[str, bool]:
+    """The folders under ``path`` called ``name``, by its first group, and whether the write that
+    made them finished."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     folder = hadoop.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return []
+        return {}
     names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return sorted(
-        match.group(1)
-        for name in names
-        if (match := _BATCH_FOLDER.fullmatch(name))
-        and files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS"))
-    )
+    return {
+        match.group(1): files.exists(hadoop.Path(f"{path}/{match.group(0)}/_SUCCESS"))
+        for match in map(name.fullmatch, names)
+        if match
+    }
+
+
+def _written_days(spark: SparkSession, path: str) -> list[str]:
+    """Load days with a finished batch folder under ``path``, whether or not it holds rows."""
+    return sorted(day for day, finished in _folders(spark, path, _BATCH_FOLDER).items() if finished)
 
 
 @dataclass
@@ -78,12 +88,23 @@ class Warehouse:
         return f"{self.root}/marts/{name}"
 
     def write_mart(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace the stored mart ``name`` in full and return the stored copy."""
-        df.write.mode("overwrite").parquet(self.mart_path(name))
-        return self.read_mart(df.sparkSession, name)
+        """Replace the stored mart ``name`` in full and return the stored copy.
+
+        ``df`` may read the mart's current version, which stays as it is.
+        """
+        path = self.mart_path(name)
+        versions = map(int, _folders(df.sparkSession, path, _VERSION_FOLDER))
+        written = f"{path}/version={max(versions, default=0) + 1}"
+        df.write.mode("errorifexists").parquet(written)
+        return df.sparkSession.read.schema(df.schema).parquet(written)
 
     def read_mart(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.mart_path(name))
+        """The latest finished version of the mart ``name``."""
+        path = self.mart_path(name)
+        versions = [int(v) for v, finished in _folders(spark, path, _VERSION_FOLDER).items() if finished]
+        if not versions:
+            raise FileNotFoundError(f"no finished version of the mart {name} under {path}")
+        return spark.read.parquet(f"{path}/version={max(versions)}")
 
     def read_if_stored(self, spark: SparkSession, path: str, schema) -> DataFrame | None:
         """The Parquet files under ``path``, or None while nothing is written there."""

@@ -9,7 +9,8 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import lake
+from eventlens.operators import activity, lake
+from eventlens.operators.staging import stage_events
 from eventlens.plans import ingest, load
 from eventlens.plans.warehouse import Warehouse
 from eventlens.session import configure, new_work_dir
@@ -291,3 +292,33 @@ def test_reload_without_bad_lines_clears_the_quarantine(spark):
     clean = _odd_frame(spark).where(F.col("line_no") <= 5)
     load.load_day(spark, clean, warehouse, "2026-03-07")
     assert spark.read.parquet(warehouse.quarantine_path).count() == 0
+
+
+def test_day_without_events_loses_its_rows(spark):
+    configure(spark)
+    warehouse = Warehouse(new_work_dir(spark, "empty-day"))
+    day, columns = "2026-03-07", "file_path string, line_no long, line string"
+    load.load_day(spark, _odd_frame(spark), warehouse, day)
+    blank = spark.createDataFrame([("raw/2026/03/07/01.json.gz", 1, "  ")], columns)
+    for lines, landed in ((blank, False), (blank.limit(0), True)):
+        result = load.load_day(spark, lines, warehouse, day, landed=landed)
+        assert (result.status, result.rows_loaded) == ("loaded", 0)
+        assert warehouse.read_raw(spark).count() == 0
+        load.load_day(spark, _odd_frame(spark), warehouse, day)
+    before = warehouse.read_raw(spark).count()
+    with pytest.raises(load.NoLakeFiles):
+        load.load_day(spark, blank.limit(0), warehouse, day)
+    assert warehouse.read_raw(spark).count() == before > 0
+
+
+def test_touched_dates_reach_the_scan_as_separate_ranges(spark, sf001):
+    staged = stage_events(read_table(spark, sf001, "events_raw"))
+    dates = [date(2011, 2, 3), date(2026, 10, 1), date(2026, 10, 2)]
+    found = activity.on_dates(staged, dates)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan, re.S).group(1)
+    assert pushed.count("GreaterThanOrEqual(created_at") == 2, pushed
+    assert found.count() == staged.where(F.col("event_date").isin(dates)).count() > 0
+    assert activity.on_dates(staged, []).count() == 0
