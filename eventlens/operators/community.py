@@ -5,11 +5,12 @@ People and repositories are told apart by id, so a renamed login or repository c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import week_start
 from eventlens.operators.activity import STAGED_CTE, is_automated
+from eventlens.operators.pull_requests import opened_pull_requests
 
 
 def actor_retention_weekly(staged: DataFrame) -> DataFrame:
@@ -130,6 +131,105 @@ def throwaway_star_share(staged: DataFrame) -> DataFrame:
     )
 
 
+def active_actors(staged: DataFrame, days: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Per date with events: exact distinct logins over the last ``days`` calendar days.
+
+    A login counts from each day it is active until the window has passed or it is active again,
+    so it never counts twice. Each day therefore adds one where such a span starts and takes one
+    where it ends, and the running sum over the dates gives all windows from one look at history.
+    """
+    seen = staged.groupBy("actor_login", "event_date").agg(F.lit(True).alias("has_events"))
+    next_day = F.lead("event_date").over(Window.partitionBy("actor_login").orderBy("event_date"))
+    known = F.col("actor_login").isNotNull().cast("long")
+
+    def change(day: Column, by: dict[int, Column], has_events: Column) -> Column:
+        changes = [by.get(n, F.lit(0).cast("long")).alias(f"active_{n}d") for n in days]
+        return F.struct(day.alias("event_date"), has_events.alias("has_events"), *changes)
+
+    # A day without a next one ends its span when the window has passed.
+    ends = [change(F.least(F.col("next_day"), F.date_add("event_date", n)), {n: -known}, F.lit(False)) for n in days]
+    starts = change(F.col("event_date"), dict.fromkeys(days, known), F.lit(True))
+    changes = (
+        seen.withColumn("next_day", next_day)
+        .select(F.explode(F.array(starts, *ends)).alias("change"))
+        .select("change.*")
+        .groupBy("event_date")
+        .agg(F.bool_or("has_events").alias("has_events"), *[F.sum(f"active_{n}d").alias(f"active_{n}d") for n in days])
+    )
+    # One row per date from here on.
+    until = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.sum(f"active_{n}d").over(until).alias(f"active_{n}d") for n in days]
+    return changes.select("event_date", "has_events", *running).where("has_events").drop("has_events")
+
+
+STEPS = ("star", "fork", "pull_request", "merge")
+
+
+def contributor_paths(staged: DataFrame, pulls: DataFrame) -> DataFrame:
+    """In which order accounts first star and fork a repository, open a pull request there and
+    have one merged: per order, the accounts (once a repository) and their median time in seconds
+    from the first step to the last.
+
+    ``staged`` holds the stars and forks, ``pulls`` the staged pull request events. The first time
+    of each step is a minimum, so an account's events are never gathered in one place.
+    """
+    first = {step: F.lit(None).cast("timestamp").alias(step) for step in STEPS}
+
+    def steps(frame: DataFrame, actor: str, times: dict[str, Column]) -> DataFrame:
+        known = frame.where(F.col("repo_id").isNotNull() & F.col(actor).isNotNull())
+        columns = [c.alias(step) for step, c in {**first, **times}.items()]
+        return known.select("repo_id", F.col(actor).alias("actor_id"), *columns)
+
+    at = lambda kind: F.when(F.col("event_type") == kind, F.col("created_at"))
+    marked = staged.where(F.col("event_type").isin("WatchEvent", "ForkEvent"))
+    every = steps(marked, "actor_id", {"star": at("WatchEvent"), "fork": at("ForkEvent")}).union(
+        steps(opened_pull_requests(pulls), "opener_id", {"pull_request": F.col("opened_at"), "merge": F.col("merged_at")})
+    )
+    firsts = every.groupBy("repo_id", "actor_id").agg(*[F.min(step).alias(step) for step in STEPS])
+    # Equal times keep the order of STEPS.
+    taken = F.filter(
+        F.array(*[F.struct(F.col(s).alias("at"), F.lit(i).alias("place"), F.lit(s).alias("step")) for i, s in enumerate(STEPS)]),
+        lambda x: x["at"].isNotNull(),
+    )
+    micros = F.unix_micros(F.greatest(*STEPS)) - F.unix_micros(F.least(*STEPS))
+    paths = firsts.select(
+        F.array_join(F.transform(F.array_sort(taken), lambda x: x["step"]), ">").alias("path"), micros.alias("micros")
+    ).checkpoint()
+    return exact_medians(paths, "path", "micros").select(
+        "path", F.col("rows").alias("pairs"), (F.col("median") / F.lit(1_000_000)).alias("median_seconds")
+    )
+
+
+def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``: its ``rows`` and the median of the long column ``value``.
+
+    Finds the range of values that holds the middle from counts, then sorts that range alone, so
+    a key with very many different values needs no more memory than one with few.
+    """
+    value_range = F.shiftright(value, 32)
+    ranges = values.groupBy(key, value_range.alias("range")).agg(F.count(F.lit(1)).alias("in_range"))
+    up_to = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lower, upper = F.expr("(rows - 1) div 2"), F.expr("rows div 2")
+    within = lambda place, count: (place >= F.col("before")) & (place < F.col("before") + F.col(count))
+    middle = (
+        ranges.select(
+            F.col(key).alias("of"),
+            F.col("range").alias("of_range"),
+            "in_range",
+            F.sum("in_range").over(Window.partitionBy(key)).alias("rows"),
+            (F.sum("in_range").over(up_to) - F.col("in_range")).alias("before"),
+        )
+        .where(within(lower, "in_range") | within(upper, "in_range"))
+        .drop("in_range")
+    )
+    near = values.join(middle, (values[key] == middle["of"]) & (value_range == middle["of_range"]))
+    counts = near.groupBy(key, "of_range", "before", "rows", value).agg(F.count(F.lit(1)).alias("equal"))
+    in_order = Window.partitionBy(key, "of_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("before", F.col("before") + F.sum("equal").over(in_order) - F.col("equal"))
+    pick = lambda place: F.max(F.when(within(place, "equal"), F.col(value)))
+    return placed.groupBy(key, "rows").agg(((pick(lower) + pick(upper)) / 2).alias("median"))
+
+
 # Reference SQL (DuckDB dialect) over a view named events_raw, used by the tests.
 ACTOR_RETENTION_WEEKLY_SQL = STAGED_CTE + """
 , weeks AS (
@@ -185,3 +285,53 @@ SELECT s.repo_id, count(*) AS stars, count(a.actor_id) AS throwaway_stars,
 FROM stars s LEFT JOIN accounts a USING (actor_id) LEFT JOIN peaks p ON p.repo_id = s.repo_id
 GROUP BY s.repo_id
 """
+
+ACTIVE_ACTORS_SQL = STAGED_CTE + """
+, seen AS (SELECT DISTINCT actor_login, event_date FROM staged)
+SELECT d.event_date,
+       count(DISTINCT s.actor_login) FILTER (WHERE s.event_date = d.event_date) AS active_1d,
+       count(DISTINCT s.actor_login) FILTER (WHERE s.event_date > d.event_date - 7) AS active_7d,
+       count(DISTINCT s.actor_login) AS active_28d
+FROM (SELECT DISTINCT event_date FROM staged) d
+JOIN seen s ON s.event_date BETWEEN d.event_date - 27 AND d.event_date
+GROUP BY d.event_date
+"""
+
+# Over views named events_raw and pull_events.
+CONTRIBUTOR_PATHS_SQL = STAGED_CTE + """
+, parsed AS (
+  SELECT repo.id AS repo_id, actor.id AS actor_id, created_at,
+         CASE WHEN json_valid(payload) THEN payload END AS p
+  FROM pull_events
+  WHERE id IS NOT NULL AND type = 'PullRequestEvent' AND created_at IS NOT NULL
+    AND repo.id IS NOT NULL
+), steps AS (
+  SELECT repo_id, actor_id, created_at, json_extract(p, '$.number') AS number,
+         json_extract_string(p, '$.action') AS action,
+         coalesce(json_extract_string(p, '$.pull_request.merged') = 'true', false) AS merged
+  FROM parsed WHERE json_type(p, '$.number') IN ('UBIGINT', 'BIGINT')
+), opened AS (
+  SELECT repo_id, number, created_at AS opened_at, min(actor_id) AS actor_id
+  FROM steps WHERE action = 'opened' GROUP BY repo_id, number, created_at
+  QUALIFY row_number() OVER (PARTITION BY repo_id, number ORDER BY created_at) = 1
+), pulls AS (
+  SELECT repo_id, actor_id, opened_at,
+         (SELECT min(s.created_at) FROM steps s
+          WHERE s.repo_id = o.repo_id AND s.number = o.number AND s.action = 'closed' AND s.merged
+            AND s.created_at >= o.opened_at) AS merged_at
+  FROM opened o
+), taken AS (
+  SELECT repo_id, actor_id, created_at AS "at", 0 AS place, 'star' AS step FROM staged WHERE event_type = 'WatchEvent'
+  UNION ALL SELECT repo_id, actor_id, created_at, 1, 'fork' FROM staged WHERE event_type = 'ForkEvent'
+  UNION ALL SELECT repo_id, actor_id, opened_at, 2, 'pull_request' FROM pulls
+  UNION ALL SELECT repo_id, actor_id, merged_at, 3, 'merge' FROM pulls WHERE merged_at IS NOT NULL
+), firsts AS (
+  SELECT repo_id, actor_id, place, step, min("at") AS "at" FROM taken
+  WHERE repo_id IS NOT NULL AND actor_id IS NOT NULL GROUP BY ALL
+), paths AS (
+  SELECT string_agg(step, '>' ORDER BY "at", place) AS path,
+         (epoch_us(max("at")) - epoch_us(min("at"))) / 1e6 AS seconds
+  FROM firsts GROUP BY repo_id, actor_id
+)
+SELECT path, count(*) AS pairs, median(seconds) AS median_seconds FROM paths GROUP BY path
+"""

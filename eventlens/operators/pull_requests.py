@@ -30,6 +30,7 @@ def pull_request_steps(staged: DataFrame) -> DataFrame:
         .select(
             "repo_id",
             integer_field(v, "$.number").alias("number"),
+            "actor_id",
             "created_at",
             "event_date",
             string_field(v, "$.action").alias("action"),
@@ -39,24 +40,38 @@ def pull_request_steps(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_latency(staged: DataFrame) -> DataFrame:
-    """Per repository and UTC day of merging: pull requests merged, and the mean, median and
-    longest time in seconds from their first opening to their first merge after it."""
+def opened_pull_requests(staged: DataFrame) -> DataFrame:
+    """One row per pull request with an opening: ``opened_at``, who opened it (``opener_id``, the
+    smallest of several at that time) and ``merged_at``, its first merge after that, or null."""
     opens = F.col("action") == "opened"
     merges = (F.col("action") == "closed") & F.col("merged")
     times = (
         pull_request_steps(staged)
         .where(opens | merges)
         .groupBy("repo_id", "number", "created_at")
-        .agg(F.bool_or(opens).alias("opens"), F.bool_or(merges).alias("merges"))
+        .agg(
+            F.bool_or(opens).alias("opens"),
+            F.bool_or(merges).alias("merges"),
+            F.min(F.when(opens, F.col("actor_id"))).alias("opener"),
+        )
     )
     one = Window.partitionBy("repo_id", "number")
-    merged = (
+    since = F.col("created_at") >= F.col("opened_at")
+    return (
         times.withColumn("opened_at", F.min(F.when(F.col("opens"), F.col("created_at"))).over(one))
-        .where(F.col("merges") & (F.col("created_at") >= F.col("opened_at")))
+        .where(since)
         .groupBy("repo_id", "number", "opened_at")
-        .agg(F.min("created_at").alias("merged_at"))
+        .agg(
+            F.min(F.when(F.col("created_at") == F.col("opened_at"), F.col("opener"))).alias("opener_id"),
+            F.min(F.when(F.col("merges"), F.col("created_at"))).alias("merged_at"),
+        )
     )
+
+
+def merge_latency(staged: DataFrame) -> DataFrame:
+    """Per repository and UTC day of merging: pull requests merged, and the mean, median and
+    longest time in seconds from their first opening to their first merge after it."""
+    merged = opened_pull_requests(staged).where(F.col("merged_at").isNotNull())
     micros = F.unix_micros("merged_at") - F.unix_micros("opened_at")
     return (
         merged.select(

@@ -15,6 +15,7 @@ from eventlens.operators import (
     payloads,
     pull_requests,
     sessions,
+    stars,
     trends,
 )
 from eventlens.operators.staging import stage_events
@@ -198,3 +199,34 @@ def pr_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open pull requests of each repository at the end of each day."""
     checkpoint_root(spark)
     return pull_requests.backlog_daily(_pull_events(spark, tables_dir))
+
+
+def active_actors_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct actors over the last day, 7 days and 28 days, for each day with events."""
+    return community.active_actors(_staged(spark, tables_dir))
+
+
+def contributor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By which steps accounts come to contribute to a repository, and how long it takes them."""
+    checkpoint_root(spark)
+    return community.contributor_paths(_staged(spark, tables_dir), _pull_events(spark, tables_dir))
+
+
+def related_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each repository, the five others most often starred by the same people."""
+    checkpoint_root(spark)
+    return stars.related_repos(_staged(spark, tables_dir))
+
+
+def repo_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories by stars that count more when given by people of influential repositories."""
+    checkpoint_root(spark)
+    return stars.repo_influence(_staged(spark, tables_dir))
+
+
+def lockstep_star_groups(
+    spark: SparkSession, tables_dir: str, min_stars: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
+    """Groups of accounts that star nearly the same repositories, a sign of stars on order."""
+    checkpoint_root(spark)
+    return stars.lockstep_groups(_staged(spark, tables_dir), min_stars, min_similarity)
