@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> It
                 yield batch.slice(start, rows)
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """Smallest index that each of ``size`` nodes reaches over the links between a and b."""
+    low = np.arange(size)
+    while True:
+        new = low.copy()
+        np.minimum.at(new, a, low[b])
+        np.minimum.at(new, b, low[a])
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settled, stored
-from eventlens.llm.components import component_roots
+from eventlens.llm.common import settled, smallest_reached, stored
+from eventlens.operators.components import component_roots
 
 FIT_ROWS = 20_000
 PROBE_ROWS = 1_000
@@ -139,19 +139,6 @@ def _blocks(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
     return packed.select(F.col("cell").alias(f"{name}_cell"), F.col("rows").alias(name))
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """Smallest index that each of ``size`` nodes reaches over the links between a and b."""
-    low = np.arange(size)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def _compare(min_cosine: float):
     """Compares a block of visitors with a block of the members of a cell that they visit."""
 
@@ -183,7 +170,7 @@ def _compare(min_cosine: float):
                     np.add.at(m_links, j[unseen], v_copies[i[unseen]])
                 nodes, at = np.unique(np.concatenate([v, m]), return_inverse=True)
                 links = np.bincount(at, np.concatenate([v_links, m_links]), len(nodes)).astype(np.int64)
-                root = nodes[_roots(at[i], at[len(v) + j], len(nodes))]
+                root = nodes[smallest_reached(at[i], at[len(v) + j], len(nodes))]
                 some = (links > 0) | (root != nodes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[some]) for x in (nodes, links, root)], ["node", "links", "root"]
@@ -231,7 +218,8 @@ def near_vectors(
     vectors = stored(
         rows.where("usable")
         .groupBy("hash_a", "hash_b")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
     grids, n_cells = {}, 0
@@ -269,16 +257,18 @@ def near_vectors(
     )
     counts = found.groupBy(F.col("node").alias("linked")).agg(F.sum("links").alias("links"))
     roots = component_roots(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    results = settled(
-        vectors.select(F.col("hash_a").alias("of_a"), F.col("hash_b").alias("of_b"), F.col("node").alias("first"), "copies")
-        .join(counts, F.col("first") == counts.linked, "left")
-        .join(roots, F.col("first") == roots.node, "left")
+    grouped = settled(
+        vectors.select("hash_a", "hash_b", "node", "first_id", "copies")
+        .join(roots.select(F.col("node").alias("rooted"), "root"), F.col("node") == F.col("rooted"), "left")
+        .join(counts, F.col("node") == counts.linked, "left")
         .select(
-            "of_a", "of_b",
+            F.col("hash_a").alias("of_a"), F.col("hash_b").alias("of_b"), "first_id",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root", "first").alias("component_id"),
+            F.coalesce("root", "node").alias("root"),
         )
     )
+    firsts = grouped.groupBy(F.col("root").alias("of_root")).agg(F.min("first_id").alias("component_id"))
+    results = settled(grouped.join(firsts, grouped.root == firsts.of_root))
     return (
         rows.drop("embedding")
         .join(results, (rows.hash_a == results.of_a) & (rows.hash_b == results.of_b) & rows.usable, "left")
