@@ -1,6 +1,7 @@
-"""Token ids of whole texts with the tokenizers library, remembering the ids of frequent pieces.
+"""Token ids of whole texts, equal to those of the tokenizers library.
 
-Vocabularies whose split pattern never joins a character to white space that follows it can
+Plain byte-level vocabularies go through ``ByteTokens``, those whose words have an end mark through
+``WordTokens``, which remembers the ids of frequent pieces. Vocabularies whose split pattern never joins a character to white space that follows it can
 encode the two sides of such a place apart. Texts are cut there into words with their leading
 white space; each new word goes through the tokenizer's steps once and its ids are kept, so most of a
 text is looked up instead of encoded. The ids equal those of the whole text.
@@ -14,11 +15,17 @@ from functools import lru_cache
 from string import ascii_letters
 from struct import pack
 
+from tiktoken import Encoding
 from tokenizers import Token, Tokenizer
 
 REMEMBERED = 500_000
+# Longer pieces, as in texts without spaces, hardly recur and would fill the memory.
+LONGEST_REMEMBERED = 40
 MARKS = ".,;:!?"
 
+# How byte-level vocabularies without a pattern of their own split a text.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Unicode white space; Python's \s also has the separators \x1c-\x1f, which the patterns lack.
 _SPACE = r"[^\S\x1c-\x1f]"
 _PIECES = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
@@ -77,6 +84,8 @@ class _Remembered:
             if not plain.isascii():
                 plain = "".join([self.characters[b] for b in plain.encode()])
             ids = self.pack(self.merge(self.lead + plain))
+        if len(piece) > LONGEST_REMEMBERED:
+            return ids
         self.met += 1
         if self.met > 2 * REMEMBERED:
             self.known, self.met = {}, 0
@@ -90,29 +99,65 @@ class _Remembered:
         return pack(f"<{len(ids)}I", *ids)
 
 
-class TokenIds:
-    """Encodes texts to the ids of a byte-level vocabulary of the tokenizers library.
+class WordTokens:
+    """Encodes texts to the ids of a byte-level vocabulary of the tokenizers library whose words
+    have an end mark.
 
-    Special tokens written in a text are ordinary text.
+    Special tokens written in a text are single tokens, as the library takes them by default.
     """
 
-    def __init__(self, path: str) -> None:
-        tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer: Tokenizer) -> None:
         self._pieces = _Remembered(tokenizer)
         self._after_space = _Remembered(tokenizer, " ")
+        self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._parts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
+        # Every other part is a special token.
+        first, *rest = self._parts.split(text) if self._special else [text]
+        ids = [self._encode(first)]
+        for token, part in zip(rest[::2], rest[1::2]):
+            ids += self._special[token].to_bytes(4, "little"), self._encode(part)
+        return b"".join(ids)
+
+    def _encode(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return self._pieces.join(_PIECES.findall(text))
         first, *rest = text.split(" ")
         head = self._pieces.find(first) if first else b""
-        return head + self._after_space.join(rest)
+        return head + (self._after_space.join(rest) if rest else b"")
+
+
+class ByteTokens:
+    """Encodes texts to the ids of a plain byte-level vocabulary, through the tiktoken library.
+
+    It merges whole texts several times as fast as the tokenizers library and keeps no words. The
+    ids are those that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        self._encoding = Encoding(
+            "bytes",
+            pat_str=BYTE_LEVEL_PATTERN,
+            mergeable_ranks={bytes(map(byte_of.get, t)): i for t, i in tokenizer.get_vocab(False).items()},
+            special_tokens={t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()},
+        )
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
+        if not text:
+            return b""
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def token_ids(path: str) -> TokenIds:
+def token_ids(path: str) -> ByteTokens | WordTokens:
     """The encoder of a vocabulary file, loaded once in each Python process."""
-    return TokenIds(path)
+    tokenizer = Tokenizer.from_file(path)
+    plain = tokenizer.normalizer is None and not tokenizer.model.end_of_word_suffix
+    return ByteTokens(tokenizer) if plain else WordTokens(tokenizer)
