@@ -23,12 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settled, small_batches, stored, text_of
-from eventlens.llm.components import component_roots
+from eventlens.llm.common import settled, small_batches, smallest_reached, stored, text_of
+from eventlens.operators.components import component_roots
 
 MAX_DISTANCE = 2
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+CROWD = 1_000
 
 CODE_BITS, MESSAGE_BITS = 23, 12
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
@@ -136,32 +137,48 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def near_links(prints: DataFrame) -> DataFrame:
+def _close_in_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verifies the fingerprints that share a key against each other, and links each to the
+    smallest that it reaches there."""
+    for batch in batches:
+        for prints in batch.column("prints"):
+            values = np.sort(prints.values.to_numpy())
+            unlike = np.bitwise_count(values.view(np.uint64)[:, None] ^ values.view(np.uint64)[None, :])
+            i, j = np.nonzero(unlike <= MAX_DISTANCE)
+            low = values[smallest_reached(i, j, len(values))]
+            linked = low != values
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(values[linked]), pa.array(low[linked])], ["a", "b"])
+
+
+def _close_in_crowd(crowd: DataFrame) -> DataFrame:
+    """Links within keys (fingerprint, key) that very many fingerprints share.
+
+    Two fingerprints are at most two bits apart exactly when some value is within one bit of
+    both. At most 65 fingerprints lie that near to a value, and each is linked to their smallest,
+    so no pairs are formed.
+    """
+    flips = F.expr("concat(array(0L), transform(sequence(0, 63), b -> shiftleft(1L, b)))")
+    near = crowd.select("fingerprint").distinct().select("fingerprint", F.explode(flips).alias("flip"))
+    value = F.col("fingerprint").bitwiseXOR(F.col("flip"))
+    low = F.min("fingerprint").over(Window.partitionBy("value"))
+    return near.select("fingerprint", value.alias("value")).select(F.col("fingerprint").alias("a"), low.alias("b"))
+
+
+def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints at most two bits apart, and no others.
 
-    Fingerprints that share no key with another one drop out first. The rest are verified
-    without forming pairs: two fingerprints are at most two bits apart exactly when some value is
-    within one bit of both. At most 65 fingerprints lie that near to a value, and each is linked
-    to their smallest.
+    Fingerprints meet in their Golay keys and are verified there. Keys that more than ``crowd``
+    of them share are verified without comparing each with each.
     """
     keyed = prints.mapInArrow(_keyed, "fingerprint long, key long")
     shared = settled(
-        keyed.groupBy(F.col("key").alias("shared_key"))
-        .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        .where("low <> high")
-        .select("shared_key")
-    )
-    candidates = keyed.join(shared, keyed.key == shared.shared_key).select("fingerprint").distinct()
-    flips = F.expr("concat(array(0L), transform(sequence(0, 63), b -> shiftleft(1L, b)))")
-    near = candidates.select("fingerprint", F.explode(flips).alias("flip")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value")
-    )
-    return (
-        near.select("fingerprint", F.min("fingerprint").over(Window.partitionBy("value")).alias("b"))
-        .where("fingerprint <> b")
-        .select(F.col("fingerprint").alias("a"), "b")
-        .distinct()
+        keyed.groupBy(F.col("key").alias("shared_key")).agg(F.count("*").alias("sharing")).where("sharing > 1")
     )
+    met = keyed.join(shared, keyed.key == shared.shared_key)
+    few = met.where(F.col("sharing") <= crowd).groupBy("key").agg(F.collect_list("fingerprint").alias("prints"))
+    links = few.select("prints").mapInArrow(_close_in_key, "a long, b long")
+    return links.union(_close_in_crowd(met.where(F.col("sharing") > crowd))).where("a <> b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
