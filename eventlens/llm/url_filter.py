@@ -40,13 +40,12 @@ def url_path(url: str | Column = "url") -> Column:
 
 
 def rule_keys(rules: Sequence[Rule]) -> Column:
-    """Keys of all rules that could fit a row's ``host`` and ``path``: each parent domain of the
-    host, itself included, with the start of the path at each length that a rule's path has."""
+    """Keys of all rules that could fit a row's ``host`` and ``path``: the host's last labels, as
+    many as a rule's host has, with the start of the path at each length that a rule's path has."""
     lengths = F.array(*[F.lit(n) for n in sorted({len(r.path) for r in rules})])
-    labels = F.split("host", r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
+    dots = F.char_length("host") - F.char_length(F.replace("host", F.lit("."), F.lit("")))
+    domains = F.array_compact(
+        F.array(*[F.when(dots >= n, F.substring_index("host", ".", -n - 1)) for n in sorted({r.host.count(".") for r in rules})])
     )
     fitting = F.filter(lengths, lambda n: n <= F.char_length("path"))
     return F.flatten(
