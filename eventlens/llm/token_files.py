@@ -32,6 +32,8 @@ MASK = 0xA282EAD8
 DOCUMENT = struct.Struct("<?q")
 LENGTH = struct.Struct("<QI")
 CHECKSUM = struct.Struct("<I")
+# What a record takes beside its ids.
+FRAME_BYTES = LENGTH.size + DOCUMENT.size + CHECKSUM.size
 READ_ROWS = 2_000
 
 
@@ -120,25 +122,42 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     )
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
+def record_order(index: np.ndarray, seed: int | None) -> np.ndarray:
+    """The numbers of a file's records in the order of reading: as written, or shuffled."""
+    numbers = np.arange(len(index))
+    return numbers if seed is None else np.random.default_rng(seed).permutation(numbers)
+
+
+def read_token_files(files: DataFrame, folder: str, shuffle_seed: int | None = None) -> DataFrame:
     """Every record of the files that ``write_token_files`` listed, with its place among all ids.
 
-    Returns doc_id, start (ids of all documents before it) and ids (unsigned 32-bit,
-    little-endian). Checksums are verified; a damaged file raises an error.
+    A file's records are found through its index, in the order written or, with ``shuffle_seed``,
+    in a random one. Returns doc_id, start (ids of all documents before it) and ids (unsigned
+    32-bit, little-endian). Checksums and the number of records are verified; a damaged file or
+    one that was cut off raises an error.
     """
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.select("file", "token_bytes", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
+    placed = files.select("file", "records", "token_bytes", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for row in batch.to_pylist():
-                start, rows = row["start"], []
-                with store.open_input_stream(f"{root}/{row['file']}.rec") as data:
-                    while (content := read_record(data)) is not None:
-                        doc_id, ids = parse_document(content, row["token_bytes"])
-                        rows.append((doc_id, start, ids.tobytes()))
-                        start += len(ids)
+                rows, width = [], row["token_bytes"]
+                with store.open_input_stream(f"{root}/{row['file']}.idx") as file:
+                    index = np.frombuffer(file.read(), "<u8")
+                if len(index) != row["records"]:
+                    raise ValueError(f"the index of {row['file']} is damaged")
+                with store.open_input_file(f"{root}/{row['file']}.rec") as data:
+                    for number in record_order(index, shuffle_seed).tolist():
+                        if data.tell() != index[number]:
+                            data.seek(int(index[number]))
+                        if (content := read_record(data)) is None:
+                            raise ValueError(f"{row['file']} is damaged: it ends before its last record")
+                        doc_id, ids = parse_document(content, width)
+                        # What lies before a record but for the frames are ids.
+                        before = (int(index[number]) - number * FRAME_BYTES) // width
+                        rows.append((doc_id, row["start"] + before, ids.tobytes()))
                         if len(rows) == READ_ROWS:
                             yield records(rows)
                             rows = []
