@@ -168,13 +168,19 @@ class PieceCodec:
         words = [
             self.words.findall(text) if self.by_word else [text] if text else [] for text in marked
         ]
-        self._learn({word for found in words for word in found if word not in self.known})
+        long = self._learn({word for found in words for word in found if word not in self.known})
         ids = [b"".join(map(self.known.__getitem__, found)) for found in words]
-        if not self.differing:
-            return ids, [0] * len(texts)
-        return ids, [sum(map(self.differing.__contains__, found)) for found in words]
-
-    def _learn(self, new: Iterable[str]) -> None:
+        corrected = [0] * len(texts)
+        if self.differing:
+            corrected = [sum(map(self.differing.__contains__, found)) for found in words]
+        # Long words, as in texts without spaces, hardly recur and would fill the memory.
+        for word in long:
+            del self.known[word]
+            self.differing.discard(word)
+        return ids, corrected
+
+    def _learn(self, new: Iterable[str]) -> list[str]:
+        """Finds the ids of ``new`` words; returns those that are too long to be kept."""
         words = sorted(new, key=len)
         short = bisect_right(words, SHORT, key=len)
         own: list[bytes] = []
@@ -191,10 +197,11 @@ class PieceCodec:
         ]
         found = self.library.encode(plain, num_threads=1)
         for word, text, after, ids, merged in zip(words, plain, follows, found, own):
-            checked = array("i", ids[self.letter_ids * after :]).tobytes() if text else merged
-            self.known[word] = checked
-            if checked != merged:
+            self.known[word] = merged
+            if text and (checked := array("i", ids[self.letter_ids * after :]).tobytes()) != merged:
+                self.known[word] = checked
                 self.differing.add(word)
+        return words[short:]
 
 
 @lru_cache(maxsize=1)
