@@ -247,7 +247,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
             )
         )
     )
-    found = laid.groupBy("lang", "segment").applyInArrow(_audit_segment(top), FOUND)
+    # Dealt by both columns; the join above may have put each language into one task.
+    segments = laid.repartition("lang", "segment").groupBy("lang", "segment")
+    found = segments.applyInArrow(_audit_segment(top), FOUND)
     group = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (
         found.groupBy("lang", "source", "part", "item")
