@@ -123,14 +123,48 @@ def test_every_close_pair_shares_a_golay_key():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(name):
     library = Tokenizer.from_file(vocabulary(name))
-    library.encode_special_tokens = True
     rnd = random.Random(3)
-    parts = [*"  ab's019ÉßΣ中\U0001f600\n\t\x00\x1c\x1f\x85\u3000ﬁİ!?.é", "'ll", "the", "<|endoftext|>"]
+    parts = [*"  ab's019ÉßΣ中\U0001f600\n\t\x00\x1c\x1f\x85\u3000ﬁİ!?.é", "'ll", "the", "<|endoftext|>", "<|endof"]
     for text in ["".join(rnd.choices(parts, k=rnd.randrange(30))) for _ in range(3000)]:
         ids = np.frombuffer(token_ids(vocabulary(name)).encode(text), "<u4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_without_spaces_are_not_kept():
+    rnd = random.Random(6)
+    texts = ["".join(chr(rnd.randrange(0x4E00, 0x9FA5)) for _ in range(2000)) for _ in range(200)]
+    words = token_ids(vocabulary("word_bpe_49k.json"))
+    pieces = sentencepiece_codec.piece_codec(vocabulary("piece_bpe_32k.model"))
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [np.frombuffer(i, "<i4").tolist() for i in pieces.encode(texts)[0]] == pieces.library.encode(texts)
+    for known in (words._pieces.known, words._after_space.known, pieces.known):
+        assert sum(map(len, known)) < 100_000
+
+
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_links_found_in_shared_keys(spark, crowd):
+    rnd = random.Random(8)
+    prints = {rnd.getrandbits(64) for _ in range(40)}
+    for p in list(prints):
+        for _ in range(rnd.randrange(12)):
+            p ^= 1 << rnd.randrange(64) | 1 << rnd.randrange(64)
+            prints.add(p)
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    links = simhash_dedup.near_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), crowd).collect()
+    distance = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+
+    def groups(pairs):
+        root = {p: p for p in signed}
+        for _ in signed:
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    assert groups([(r.a, r.b) for r in links]) == groups([(a, b) for a in signed for b in signed if distance(a, b) <= 2])
+
+
 def test_packing_places_every_id_once(docs, texts):
     name, window = vocabulary("byte_bpe_50k.json"), 64
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -166,7 +200,15 @@ def test_token_files_hold_all_documents_in_order(docs, texts, tmp_path):
     first = files.first()
     index = np.fromfile(tmp_path / f"{first.file}.idx", "<u8")
     assert len(index) == first.records and index[0] == 0
+    shuffled = token_files.read_token_files(files, folder, shuffle_seed=1).collect()
+    assert [r.doc_id for r in shuffled] != sorted(texts)
+    assert {r.doc_id: (r.start, r.ids) for r in shuffled} == {i: (r.start, r.ids) for i, r in rows.items()}
     data = tmp_path / f"{first.file}.rec"
+    whole = data.read_bytes()
+    data.write_bytes(whole[: int(index[-1])])
+    with pytest.raises(Exception, match="damaged"):
+        token_files.read_token_files(files, folder).collect()
+    data.write_bytes(whole)
     damaged = bytearray(data.read_bytes())
     damaged[30] ^= 1
     data.write_bytes(damaged)

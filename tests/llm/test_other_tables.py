@@ -46,6 +46,12 @@ def test_vectors_of_every_length_are_compared(spark):
     assert found == [*zip(range(len(rows)), links, roots)]
 
 
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [0.01, 1.0]), (0, [0.02, 1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 2, 0), (1, 1, 1), (1, 2, 0), (2, 1, 1), (3, 2, 0)]
+
+
 @pytest.mark.parametrize("pairs, crowd", [(8, 0), (60, 2500)], ids=["few pairs", "one large group"])
 def test_rare_near_vectors_are_found(spark, pairs, crowd):
     rnd = np.random.default_rng(3)
@@ -110,6 +116,21 @@ def test_urls(spark):
     assert judge_urls(pages, []).where("verdict = 'allow'").count() == len(rows)
 
 
+def test_random_urls_against_every_rule(spark):
+    rnd = random.Random(9)
+    name = lambda: ".".join(rnd.choices(["a", "b", "net", "", "x1"], k=rnd.randrange(1, 5)))
+    path = lambda: "/" + "".join(rnd.choices("de/", k=rnd.randrange(4)))
+    rules = {(r.host, r.path): r for r in (Rule(rnd.choice(["block", "allow"]), name(), path()) for _ in range(40))}
+    urls = [f"http://{name()}{path()}{rnd.choice(['', '?q', '#/d'])}" for _ in range(600)]
+    urls += ["http://" + "a." * 50_000 + "net/d", "http://" + "a" * 100_000 + ".net/"]
+    for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), list(rules.values())).collect():
+        host, _, rest = r.row.url.removeprefix("http://").partition("/")
+        fits = [x for x in rules.values() if f".{host}".endswith(f".{x.host}") and f"/{rest}".split("?")[0].split("#")[0].startswith(x.path)]
+        best = max(fits, key=lambda x: len(x.key), default=None)
+        longest = {x.key: x.action for x in fits if len(x.key) == len(best.key)}
+        assert (r.rule is None and r.verdict == "allow") if best is None else longest[r.rule] == r.verdict, r.row.url[:99]
+
+
 def made_up_corpus(spark):
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choices("etaoinshr", k=rnd.randrange(2, 9)))
