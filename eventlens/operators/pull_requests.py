@@ -17,6 +17,7 @@ from eventlens.functions.payload import (
     string_field,
     with_parsed_payload,
 )
+from eventlens.operators.asof import with_next
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -142,6 +143,26 @@ def backlog_daily(staged: DataFrame) -> DataFrame:
     )
 
 
+def release_contents(pulls: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each merged pull request, the first release of its repository at or after the merge,
+    with the release's tag; null where none has followed yet.
+
+    Releases of a repository at the same time are one, which takes their smallest readable tag.
+    """
+    merges = (F.col("action") == "closed") & F.col("merged")
+    merged = (
+        pull_request_steps(pulls).where(merges).groupBy("repo_id", "number").agg(F.min("created_at").alias("merged_at"))
+    )
+    released = staged.where((F.col("event_type") == "ReleaseEvent") & F.col("repo_id").isNotNull())
+    releases = (
+        with_parsed_payload(released)
+        .groupBy("repo_id", F.col("created_at").alias("released_at"))
+        .agg(F.min(string_field(parsed(), "$.release.tag_name")).alias("tag_name"))
+    )
+    found = with_next(merged, "merged_at", releases, "released_at", "repo_id", "release")
+    return found.select("repo_id", "number", "merged_at", "release.released_at", "release.tag_name")
+
+
 # Reference SQL (DuckDB dialect) over a view named pull_events, used by the tests.
 _STEPS_CTE = """
 WITH parsed AS (
@@ -193,3 +214,20 @@ SELECT repo_id, day, count(*) FILTER (WHERE NOT closed) AS open_prs,
        min(since) FILTER (WHERE NOT closed) AS oldest_since
 FROM at_day_end GROUP BY ALL
 """
+
+# Over views named pull_events and events_raw.
+RELEASE_CONTENTS_SQL = _STEPS_CTE + """
+, merges AS (
+  SELECT repo_id, number, min(created_at) AS merged_at
+  FROM steps WHERE action = 'closed' AND merged GROUP BY ALL
+), releases AS (
+  SELECT repo.id AS repo_id, created_at AS released_at,
+         min(CASE WHEN json_valid(payload) AND json_type(payload, '$.release.tag_name') = 'VARCHAR'
+                  THEN json_extract_string(payload, '$.release.tag_name') END) AS tag_name
+  FROM events_raw
+  WHERE id IS NOT NULL AND type = 'ReleaseEvent' AND created_at IS NOT NULL AND repo.id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT m.repo_id, m.number, m.merged_at, r.released_at, r.tag_name
+FROM merges m ASOF LEFT JOIN releases r ON m.repo_id = r.repo_id AND m.merged_at <= r.released_at
+"""

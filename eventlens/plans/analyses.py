@@ -230,3 +230,8 @@ def lockstep_star_groups(
     """Groups of accounts that star nearly the same repositories, a sign of stars on order."""
     checkpoint_root(spark)
     return stars.lockstep_groups(_staged(spark, tables_dir), min_stars, min_similarity)
+
+
+def release_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The release that first shipped each merged pull request."""
+    return pull_requests.release_contents(_pull_events(spark, tables_dir), _staged(spark, tables_dir, ("payload",)))
