@@ -43,7 +43,7 @@ _BATCH_FOLDER = re.compile(r"load_date=(\d{4}-\d{2}-\d{2})")
 _VERSION_FOLDER = re.compile(r"version=(\d+)")
 
 
-def _folders(spark: SparkSession, path: str, name: re.Pattern) -> dict[str, bool]:
+def folders(spark: SparkSession, path: str, name: re.Pattern) -> dict[str, bool]:
     """The folders under ``path`` called ``name``, by its first group, and whether the write that
     made them finished."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -61,7 +61,7 @@ def _folders(spark: SparkSession, path: str, name: re.Pattern) -> dict[str, bool
 
 def _written_days(spark: SparkSession, path: str) -> list[str]:
     """Load days with a finished batch folder under ``path``, whether or not it holds rows."""
-    return sorted(day for day, finished in _folders(spark, path, _BATCH_FOLDER).items() if finished)
+    return sorted(day for day, finished in folders(spark, path, _BATCH_FOLDER).items() if finished)
 
 
 @dataclass
@@ -93,7 +93,7 @@ class Warehouse:
         ``df`` may read the mart's current version, which stays as it is.
         """
         path = self.mart_path(name)
-        versions = map(int, _folders(df.sparkSession, path, _VERSION_FOLDER))
+        versions = map(int, folders(df.sparkSession, path, _VERSION_FOLDER))
         written = f"{path}/version={max(versions, default=0) + 1}"
         df.write.mode("errorifexists").parquet(written)
         return df.sparkSession.read.schema(df.schema).parquet(written)
@@ -101,7 +101,7 @@ class Warehouse:
     def read_mart(self, spark: SparkSession, name: str) -> DataFrame:
         """The latest finished version of the mart ``name``."""
         path = self.mart_path(name)
-        versions = [int(v) for v, finished in _folders(spark, path, _VERSION_FOLDER).items() if finished]
+        versions = [int(v) for v, finished in folders(spark, path, _VERSION_FOLDER).items() if finished]
         if not versions:
             raise FileNotFoundError(f"no finished version of the mart {name} under {path}")
         return spark.read.parquet(f"{path}/version={max(versions)}")
