@@ -163,6 +163,54 @@ def release_contents(pulls: DataFrame, staged: DataFrame) -> DataFrame:
     return found.select("repo_id", "number", "merged_at", "release.released_at", "release.tag_name")
 
 
+def board_states(staged: DataFrame) -> DataFrame:
+    """What some events say about the state of each pull request: ``latest``, the time of its last
+    opening, reopening or close and whether that closed it, and ``merged_at``, its first merge.
+
+    Summaries of several parts of the events, in any order and with repeats, combine into that of
+    all events by the largest ``latest`` and the smallest ``merged_at``.
+    """
+    closes = F.col("action") == "closed"
+    return (
+        pull_request_steps(staged)
+        .where(F.col("action").isin("opened", "reopened", "closed"))
+        .groupBy("repo_id", "number")
+        .agg(
+            F.max(F.struct("created_at", closes.alias("closes"))).alias("latest"),
+            F.min(F.when(closes & F.col("merged"), F.col("created_at"))).alias("merged_at"),
+        )
+    )
+
+
+def pull_request_reviews(staged: DataFrame) -> DataFrame:
+    """(repo_id, number, event_id) of each review event, repeats included."""
+    events = staged.where((F.col("event_type") == "PullRequestReviewEvent") & F.col("repo_id").isNotNull())
+    number = integer_field(parsed(), "$.pull_request.number")
+    reviews = with_parsed_payload(events).select("repo_id", number.alias("number"), "event_id")
+    return reviews.where(F.col("number").isNotNull())
+
+
+def pull_request_board(states: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The current state of each pull request, since when it holds, and its number of reviews.
+
+    ``states`` holds ``board_states`` of all parts of the events, ``reviews`` the number of new
+    reviews in each part. A merged pull request stays merged whatever follows.
+    """
+    current = states.groupBy("repo_id", "number").agg(
+        F.max("latest").alias("latest"), F.min("merged_at").alias("merged_at")
+    )
+    counted = reviews.groupBy("repo_id", "number").agg(F.sum("reviews").alias("reviews"))
+    merged = F.col("merged_at").isNotNull()
+    state = F.when(merged, "merged").when(F.col("latest.closes"), "closed").otherwise("open")
+    return current.join(counted, ["repo_id", "number"], "left").select(
+        "repo_id",
+        "number",
+        state.alias("state"),
+        F.coalesce("merged_at", "latest.created_at").alias("state_since"),
+        F.coalesce("reviews", F.lit(0)).alias("reviews"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named pull_events, used by the tests.
 _STEPS_CTE = """
 WITH parsed AS (
@@ -231,3 +279,24 @@ RELEASE_CONTENTS_SQL = _STEPS_CTE + """
 SELECT m.repo_id, m.number, m.merged_at, r.released_at, r.tag_name
 FROM merges m ASOF LEFT JOIN releases r ON m.repo_id = r.repo_id AND m.merged_at <= r.released_at
 """
+
+PULL_REQUEST_BOARD_SQL = _STEPS_CTE + """
+, states AS (
+  SELECT repo_id, number,
+         max({'at': created_at, 'closes': action = 'closed'}) AS latest,
+         min(created_at) FILTER (WHERE action = 'closed' AND merged) AS merged_at
+  FROM steps WHERE action IN ('opened', 'reopened', 'closed') GROUP BY ALL
+), reviewed AS (
+  SELECT repo.id AS repo_id, id,
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.pull_request.number') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(payload, '$.pull_request.number') AS BIGINT) END AS number
+  FROM pull_events
+  WHERE id IS NOT NULL AND type = 'PullRequestReviewEvent' AND created_at IS NOT NULL
+), reviews AS (
+  SELECT repo_id, number, count(DISTINCT id) AS reviews FROM reviewed GROUP BY ALL
+)
+SELECT repo_id, number,
+       CASE WHEN merged_at IS NOT NULL THEN 'merged' WHEN latest.closes THEN 'closed' ELSE 'open' END AS state,
+       coalesce(merged_at, latest.at) AS state_since, coalesce(reviews, 0) AS reviews
+FROM states LEFT JOIN reviews USING (repo_id, number)
+"""

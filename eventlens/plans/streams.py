@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.pull_requests import pull_request_board
 from eventlens.plans.warehouse import Warehouse
 from eventlens.schema import LAKE_LINES, RAW_TABLE
 from eventlens.session import configure, new_work_dir
@@ -107,3 +108,29 @@ def stream_dedup_events(
         stream_table(spark, tables_dir, "events_raw", RAW_TABLE), f"{work}/events", f"{work}/checkpoint"
     )
     return spark.read.parquet(f"{work}/events")
+
+
+STATE_SUMMARY = (
+    "repo_id bigint, number bigint, latest struct<created_at: timestamp, closes: boolean>, merged_at timestamp"
+)
+
+
+def stream_pull_request_board(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
+    """State and reviews of every pull request over the pull request events read as a stream."""
+    work = _start(spark, "stream-pull-requests", work)
+    jobs.pull_request_state_partials(
+        stream_table(spark, tables_dir, "pull_events", RAW_TABLE),
+        f"{work}/states",
+        f"{work}/checkpoints/states",
+    )
+    jobs.new_review_partials(
+        stream_table(spark, tables_dir, "pull_events", RAW_TABLE),
+        f"{work}/reviews",
+        f"{work}/checkpoints/reviews",
+    )
+    return pull_request_board(
+        jobs.read_batch_folders(spark, f"{work}/states", STATE_SUMMARY),
+        jobs.read_batch_folders(spark, f"{work}/reviews", "repo_id bigint, number bigint, reviews bigint"),
+    )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.calendar import utc_hour_start
+from eventlens.operators.pull_requests import board_states, pull_request_reviews
 from eventlens.operators.staging import stage_events
 from eventlens.sources.lake import parse_lines, with_load_date
 
@@ -167,3 +168,30 @@ def dedup_events(raw_stream: DataFrame, out_path: str, checkpoint: str) -> None:
     staged = stage_events(raw_stream).select("event_id", "event_type", "created_at")
     unique = staged.dropDuplicates(["event_id"])
     run_to_end(unique.writeStream.format("parquet").option("path", out_path), checkpoint)
+
+
+def pull_request_state_partials(raw_stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Per micro-batch, the summary of each pull request that it touches. No state: summaries
+    combine in any order, so an event may be late by any time."""
+    staged = stage_events(raw_stream, ("payload",))
+    run_to_end(
+        staged.writeStream.foreachBatch(_aggregate_then(board_states, batch_folder_writer(out_path))),
+        checkpoint,
+    )
+
+
+def new_review_partials(raw_stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Each review of a pull request is let through once (streaming state of seen reviews), and
+    each batch counts its new reviews per pull request."""
+    keys = ["repo_id", "number"]
+    reviews = pull_request_reviews(stage_events(raw_stream, ("payload",))).dropDuplicates([*keys, "event_id"])
+
+    def aggregate(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"))
+
+    run_to_end(
+        reviews.writeStream.outputMode("append").foreachBatch(
+            _aggregate_then(aggregate, batch_folder_writer(out_path))
+        ),
+        checkpoint,
+    )

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlens.functions.calendar import utc_hour_start
-from eventlens.operators import lake, marts
+from eventlens.operators import lake, marts, pull_requests
 from eventlens.operators.staging import stage_events
 from eventlens.plans import streams
 from eventlens.plans.load import load_lines
@@ -20,7 +20,7 @@ from eventlens.schema import LAKE_LINES, RAW_TABLE
 from eventlens.session import configure
 from eventlens.sources.tables import read_table
 from eventlens.streaming import jobs
-from tests.conftest import assert_same_rows, data_dir, spark_rows
+from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +153,22 @@ def test_jobs_called_again_take_in_only_new_files(spark, job):
     if job is streams.stream_dedup_events:  # which copy of an event is kept is open
         resumed, at_once = resumed.select("event_id"), at_once.select("event_id")
     assert_same_rows(spark_rows(resumed), spark_rows(at_once))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pull_request_board_equals_the_sql(spark, duck_factory, scale):
+    streamed = streams.stream_pull_request_board(spark, data_dir(scale))
+    expected = duck_rows(duck_factory(data_dir(scale)), pull_requests.PULL_REQUEST_BOARD_SQL)
+    assert_same_rows(spark_rows(streamed), expected)
+
+
+def test_pull_request_board_takes_late_and_repeated_events(spark, duck_factory):
+    events = read_table(spark, data_dir("sf0.01"), "pull_events")
+    source, work = tempfile.mkdtemp(prefix="pulls-"), tempfile.mkdtemp(prefix="board-")
+    newer = F.col("created_at") >= F.lit("2026-10-01").cast("timestamp")
+    # The newer half comes first; the last part repeats some events of both.
+    for part in (events.where(newer), events.where(~newer), events.where("id like '%7'")):
+        part.write.mode("append").parquet(f"{source}/pull_events.parquet")
+        board = streams.stream_pull_request_board(spark, source, work)
+    expected = duck_rows(duck_factory(data_dir("sf0.01")), pull_requests.PULL_REQUEST_BOARD_SQL)
+    assert_same_rows(spark_rows(board), expected)
