@@ -123,7 +123,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
         url_path().alias("path"),
     )
     keyed = parsed.withColumn("keys", rule_keys(rules) if rules else F.array().cast("array<string>"))
-    universe = settled(keyed.select(F.explode("keys").alias("key")).distinct())
+    # The outer form, since for the other Spark first works out every row's keys once more to
+    # filter out empty ones.
+    exploded = keyed.select(F.explode_outer("keys").alias("key"))
+    universe = settled(exploded.where(F.col("key").isNotNull()).distinct())
     spark, matches = pages.sparkSession, []
     for action in sorted({r.action for r in rules}):
         keys = sorted({r.key for r in rules if r.action == action})
