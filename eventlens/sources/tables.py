@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,13 +34,15 @@ def stream_table(
     """The table ``name`` under ``root`` read as a stream of Parquet files.
 
     A table stored as a folder is watched as that folder, so files added to it later arrive as
-    new micro-batches. A table stored as a single local file is picked out of its parent folder
+    new micro-batches. A table stored as a single file is picked out of its parent folder
     by name, since the file source only watches folders.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
-    if "://" not in path and os.path.isfile(path.removeprefix("file:")):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(file) and files.getFileStatus(file).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

@@ -172,3 +172,8 @@ def test_pull_request_board_takes_late_and_repeated_events(spark, duck_factory):
         board = streams.stream_pull_request_board(spark, source, work)
     expected = duck_rows(duck_factory(data_dir("sf0.01")), pull_requests.PULL_REQUEST_BOARD_SQL)
     assert_same_rows(spark_rows(board), expected)
+
+
+def test_single_file_tables_stream_from_a_uri(spark, tables):
+    by_uri = streams.stream_hourly_type_counts(spark, f"file://{tables}")
+    assert_same_rows(spark_rows(by_uri), spark_rows(streams.stream_hourly_type_counts(spark, tables)))
