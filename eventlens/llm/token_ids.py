@@ -1,20 +1,26 @@
 """Token ids of whole texts, equal to those of the tokenizers library.
 
 Plain byte-level vocabularies go through ``ByteTokens``, those whose words have an end mark through
-``WordTokens``, which remembers the ids of frequent pieces. Vocabularies whose split pattern never joins a character to white space that follows it can
-encode the two sides of such a place apart. Texts are cut there into words with their leading
-white space; each new word goes through the tokenizer's steps once and its ids are kept, so most of a
-text is looked up instead of encoded. The ids equal those of the whole text.
+``WordTokens``. Both merge whole texts with the tiktoken library where they can.
+
+Some characters change with their neighbours when a text is normalised, such as accents that stand
+alone. Words with them are encoded apart: vocabularies whose split pattern never joins a character to
+white space that follows it can encode the two sides of such a place apart. Each new word of this kind
+goes through the tokenizer's steps once and its ids are kept. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import groupby
 from string import ascii_letters
 from struct import pack
 
+import numpy as np
 from tiktoken import Encoding
 from tokenizers import Token, Tokenizer
 
@@ -99,6 +105,83 @@ class _Remembered:
         return pack(f"<{len(ids)}I", *ids)
 
 
+def _character_class(codes: Iterable[int]) -> str:
+    """The inside of a regular expression's brackets for ascending code points."""
+    runs = [[code for _, code in run] for _, run in groupby(enumerate(codes), lambda x: x[1] - x[0])]
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+
+class _MarkedWords:
+    """Merges the words of whole texts at once, each with a space after it as its end mark.
+
+    For vocabularies with an end mark whose split pattern keeps words and drops all between them.
+    ``other`` finds the characters that texts must not have here: those beyond U+FFFF and those that
+    normalising does more to than lower-casing them one by one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, layout: dict) -> None:
+        characters, suffix = byte_characters(), tokenizer.model.end_of_word_suffix
+        byte_of = {c: b for b, c in enumerate(characters)}
+
+        def marked(token: str) -> bytes:
+            word = token.removesuffix(suffix)
+            return bytes(map(byte_of.get, word)) + (b" " if word != token else b"")
+
+        # In the order of merging: bytes, bytes at a word's end, then what the merges make.
+        merges = [m.split(" ") if isinstance(m, str) else m for m in layout["model"]["merges"]]
+        tokens = [*characters, *(c + suffix for c in characters), *map("".join, merges)]
+        ranks: dict[bytes, int] = {}
+        for rank, token in enumerate(tokens):
+            ranks.setdefault(marked(token), rank)
+        # Without any special token, tiktoken looks for one at every character. No word has a line break.
+        self._encoding = Encoding(
+            "words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={"\n": len(tokens)}
+        )
+        self._ids = np.array(list(map(tokenizer.get_vocab(False).get, tokens)), "<u4")
+        self._read_characters(tokenizer, layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
+    def _read_characters(self, tokenizer: Tokenizer, pattern: str) -> None:
+        """Learns from the tokenizer itself how it normalises and splits each character."""
+        codes = [*range(0xD800), *range(0xE000, 0x10000)]
+        characters = list(map(chr, codes))
+
+        def pieces(groups: list[str]) -> np.ndarray:
+            """Into how many pieces each of ``groups``, all of one length, is split."""
+            found = tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(groups))
+            starts = np.array([start for _, (start, _) in found])
+            return np.bincount(starts // (len(groups[0]) + 1), minlength=len(groups))
+
+        twice, between = pieces([c + c for c in characters]), pieces([f"a{c}a" for c in characters])
+        kinds = {r"\s": twice == 0, r"\p{L}": between == 1, r"\p{N}": twice == 2}
+        for name, is_kind in kinds.items():
+            pattern = pattern.replace(name, _character_class(np.array(codes)[is_kind].tolist()))
+        self._words = re.compile(pattern)
+
+        # A private character keeps the others apart.
+        apart = "\ue000"
+        normal = tokenizer.normalizer.normalize_str(apart.join(characters)).split(apart)
+        # The private character itself leaves two empty texts in its place.
+        at = characters.index(apart)
+        normal[at : at + 2] = [""]
+        plain = [
+            code
+            for code, c, n, space in zip(codes, characters, normal, kinds[r"\s"].tolist())
+            if (space or n == c.lower() and len(n) == 1 and n < "\U00010000")
+            # Marks and the later parts of Korean syllables join the character before them. Python
+            # lower-cases a capital sigma by its place in the word.
+            and unicodedata.category(c) not in ("Mn", "Mc", "Me", "Cn")
+            and not "\u1100" <= c <= "\u11ff"
+            and c != "Σ"
+        ]
+        self.other = re.compile(f"[^{_character_class(plain)}]")
+
+    def encode(self, text: str) -> bytes:
+        words = self._words.findall(text.lower())
+        # The empty word gives the last one its mark.
+        ranks = self._encoding.encode_to_numpy(" ".join([*words, ""]), disallowed_special=())
+        return self._ids[ranks].tobytes()
+
+
 class WordTokens:
     """Encodes texts to the ids of a byte-level vocabulary of the tokenizers library whose words
     have an end mark.
@@ -112,6 +195,11 @@ class WordTokens:
         self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._parts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
+        layout = json.loads(tokenizer.to_str())
+        first_split = (layout["pre_tokenizer"].get("pretokenizers") or [{}])[0]
+        keeps_words = first_split.get("behavior") == "Removed" and first_split.get("invert")
+        marked = tokenizer.model.end_of_word_suffix and tokenizer.normalizer and keeps_words
+        self._marked = _MarkedWords(tokenizer, layout) if marked else None
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
@@ -125,6 +213,18 @@ class WordTokens:
         return b"".join(ids)
 
     def _encode(self, text: str) -> bytes:
+        if self._marked is None:
+            return self._encode_pieces(text)
+        ids, at = [], 0
+        while other := self._marked.other.search(text, at):
+            start = text.rfind(" ", at, other.start()) + 1 or at
+            end = text.find(" ", other.end())
+            end = len(text) if end < 0 else end
+            ids += self._marked.encode(text[at:start]), self._encode_pieces(text[start:end])
+            at = end
+        return b"".join([*ids, self._marked.encode(text[at:])])
+
+    def _encode_pieces(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return self._pieces.join(_PIECES.findall(text))
         first, *rest = text.split(" ")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from eventlens.llm import packing, sentencepiece_codec, simhash_dedup, token_files
 from eventlens.llm.exact_dedup import exact_copies
 from eventlens.llm.line_dedup import drop_shared_lines
-from eventlens.llm.token_ids import token_ids
+from eventlens.llm.token_ids import WordTokens, token_ids
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 # The extra columns have names that the operators use themselves.
@@ -130,6 +130,17 @@ def test_token_ids_equal_the_library(name):
         assert ids == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_merged_in_whole_texts():
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    words = WordTokens(library)
+    texts = ["Größe, l'été 12½; they'll\n«Это» 中文 don’t… Ω한국어\t(x_1)"]
+    texts += ["".join(map(chr, range(i, i + 256))) for i in range(0, 0x20000, 256) if not 0xD800 <= i < 0xE000]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        if text is texts[0]:
+            assert not words._pieces.known and not words._after_space.known
+
+
 def test_texts_without_spaces_are_not_kept():
     rnd = random.Random(6)
     texts = ["".join(chr(rnd.randrange(0x4E00, 0x9FA5)) for _ in range(2000)) for _ in range(200)]
